@@ -272,3 +272,166 @@ def run_city_average_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_state_approx_median_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median total per state, with the exact count."""
     return agg.approx_median_by_state(_records(spark, tables_dir))
+
+
+# DuckDB statements that state what the jobs above return, over views named
+# after the tables.  DuckDB upper-cases "ß" to "ẞ" where Spark (and the
+# city grouping) use the full mapping "SS", so the statements spell that out.
+
+_RECORD_COLUMNS_SQL = ", ".join(DONATION_COLUMNS)
+
+_CITY_SQL = "upper(replace(donor_city, 'ß', 'ss'))"
+
+_NON_TEACHER_WITH_CITY_SQL = (
+    "donate_by_teacher IS DISTINCT FROM 't' AND donor_city IS NOT NULL AND donor_city <> ''"
+)
+
+
+def _bucket_sql(list_column: str) -> str:
+    return f"""CASE WHEN donor_state IN (SELECT code FROM state_codes WHERE {list_column})
+              THEN donor_state
+              WHEN donor_state IS NOT NULL AND donor_state <> '' THEN 'unknown'
+              ELSE 'Null or Empty' END"""
+
+
+STATE_BUCKET_LABELS_SQL = f"""
+SELECT {_RECORD_COLUMNS_SQL}, {_bucket_sql('in_default_list')} AS state_bucket
+FROM donation_records
+"""
+
+STATE_BUCKET_COUNTS_SQL = f"""
+SELECT {_bucket_sql('in_default_list')} AS state_bucket, count(*)::BIGINT AS count
+FROM donation_records GROUP BY 1
+"""
+
+STATE_BUCKET_COUNTS_CORRECTED_SQL = f"""
+SELECT {_bucket_sql('in_corrected_list')} AS state_bucket, count(*)::BIGINT AS count
+FROM donation_records GROUP BY 1
+"""
+
+
+def _keyed_sample_sql(percent: float, seed: str) -> str:
+    threshold = percent / 100.0 * 4294967296
+    return f"""
+SELECT {_RECORD_COLUMNS_SQL} FROM donation_records
+WHERE ('0x' || substr(md5('{seed}:' || donation_id), 1, 8))::BIGINT < {threshold!r}
+"""
+
+
+DONATION_KEYED_SAMPLE_SQL = _keyed_sample_sql(KEYED_SAMPLE_PERCENT, KEYED_SAMPLE_SEED)
+
+SAMPLE_STATE_AVERAGES_SQL = f"""
+SELECT donor_state AS state, sum(total)::DOUBLE / count(*) AS average, count(*)::BIGINT AS count
+FROM ({DONATION_KEYED_SAMPLE_SQL}) s
+WHERE donor_state IS NOT NULL AND donor_state <> ''
+GROUP BY donor_state
+"""
+
+
+def _top_five_distinct_sql(by: str) -> str:
+    rest = [c for c in DONATION_COLUMNS if c != by]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    return f"""
+WITH top_values AS (
+  SELECT DISTINCT {by} FROM donation_records ORDER BY {by} DESC LIMIT 5
+), picked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.{by} ORDER BY {order}) AS pick
+  FROM donation_records r JOIN top_values t ON r.{by} = t.{by}
+)
+SELECT CAST(row_number() OVER (ORDER BY {by}) AS INTEGER) AS position, {_RECORD_COLUMNS_SQL}
+FROM picked WHERE pick = 1
+"""
+
+
+TOP_FIVE_DISTINCT_DOLLAR_SQL = _top_five_distinct_sql("dollar_amount")
+TOP_FIVE_DISTINCT_TOTALS_SQL = _top_five_distinct_sql("total")
+
+DUPLICATE_DONATION_ID_REPORT_SQL = f"""
+WITH versions AS (
+  SELECT {_RECORD_COLUMNS_SQL}, count(*) AS copies FROM donation_records GROUP BY ALL
+)
+SELECT donation_id, sum(copies)::BIGINT AS records, count(*)::BIGINT AS versions
+FROM versions GROUP BY donation_id HAVING sum(copies) >= 2
+"""
+
+CITY_GIVING_TOTALS_SQL = f"""
+SELECT {_CITY_SQL} AS city, CAST(sum(total) AS DECIMAL(28,2)) AS total
+FROM donation_records WHERE {_NON_TEACHER_WITH_CITY_SQL}
+GROUP BY 1
+"""
+
+CITY_GIVING_RANKING_SQL = f"""
+SELECT row_number() OVER (ORDER BY total DESC, city ASC) AS position, total, city
+FROM ({CITY_GIVING_TOTALS_SQL}) t
+"""
+
+CITY_TOTALS_RANKED_SQL = """
+WITH parsed AS (
+  SELECT substr(line, 1, strpos(line, chr(9)) - 1) AS key,
+         CAST(substr(line, strpos(line, chr(9)) + 1) AS DECIMAL(18,2)) AS amount
+  FROM city_total_lines
+)
+SELECT row_number() OVER (ORDER BY amount DESC, key ASC) AS position, amount, key FROM parsed
+"""
+
+CSV_TO_CITY_RANKING_SQL = f"""
+WITH donation_records AS ({csv_lines.ACCEPTED_ROWS_SQL}), totals AS ({CITY_GIVING_TOTALS_SQL})
+SELECT row_number() OVER (ORDER BY total DESC, city ASC) AS position, total, city FROM totals
+"""
+
+LOAD_WITH_STATE_COUNTERS_SQL = f"""
+WITH donation_records AS ({csv_lines.ACCEPTED_ROWS_SQL})
+SELECT {_bucket_sql('in_default_list')} AS state_bucket, count(*)::BIGINT AS count
+FROM donation_records GROUP BY 1
+"""
+
+DONATION_STORE_ROUNDTRIP_SQL = f"SELECT {_RECORD_COLUMNS_SQL} FROM donation_records"
+
+_STATE_FILTER_SQL = "donor_state IS NOT NULL AND donor_state <> ''"
+
+STATE_AVERAGE_TOTALS_SQL = f"""
+SELECT donor_state AS state, sum(total)::DOUBLE / count(*) AS average, count(*)::BIGINT AS count
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+STATE_MEDIAN_TOTALS_SQL = f"""
+SELECT donor_state AS state, median(total::DOUBLE) AS median
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+STATE_STDDEV_TOTALS_SQL = f"""
+SELECT donor_state AS state, stddev_pop(total::DOUBLE) AS std_dev
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+STATE_MEDIAN_STDDEV_SQL = f"""
+SELECT donor_state AS state, median(total::DOUBLE) AS median, stddev_pop(total::DOUBLE) AS std_dev
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+STATE_TOTAL_SUMMARY_SQL = f"""
+SELECT donor_state AS state, count(*)::BIGINT AS count, sum(total)::DOUBLE / count(*) AS average,
+       median(total::DOUBLE) AS median, stddev_pop(total::DOUBLE) AS std_dev
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+CSV_STATE_SUMMARY_SQL = f"""
+WITH donation_records AS ({csv_lines.ACCEPTED_ROWS_SQL})
+{STATE_TOTAL_SUMMARY_SQL}
+"""
+
+STATE_CITY_AVERAGE_TOTALS_SQL = f"""
+SELECT donor_state AS state, upper(replace(coalesce(donor_city, ''), 'ß', 'ss')) AS city,
+       sum(total)::DOUBLE / count(*) AS average, count(*)::BIGINT AS count
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY 1, 2
+"""
+
+STATE_AVERAGE_ROLLUP_SQL = """
+SELECT state, sum(average * count) / sum(count) AS average, sum(count)::BIGINT AS count
+FROM average_partials GROUP BY state
+"""
+
+CITY_AVERAGE_ROLLUP_SQL = """
+SELECT state, city, sum(average * count) / sum(count) AS average, sum(count)::BIGINT AS count
+FROM average_partials GROUP BY state, city
+"""

@@ -127,11 +127,11 @@ WITH split_lines AS (
 ), typed AS (
   SELECT *, len(f) AS n_fields,
     CASE WHEN len(f) >= 12 AND regexp_full_match(trim(f[10], ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(TRY_CAST(trim(f[10], ' ') AS DECIMAL(38,10)) AS DECIMAL(18,2)) END AS dollar_amount,
+         THEN TRY_CAST(trim(f[10], ' ') AS DECIMAL(18,2)) END AS dollar_amount,
     CASE WHEN len(f) >= 12 AND regexp_full_match(trim(f[11], ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(TRY_CAST(trim(f[11], ' ') AS DECIMAL(38,10)) AS DECIMAL(18,2)) END AS support,
+         THEN TRY_CAST(trim(f[11], ' ') AS DECIMAL(18,2)) END AS support,
     CASE WHEN len(f) >= 12 AND regexp_full_match(trim(f[12], ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(TRY_CAST(trim(f[12], ' ') AS DECIMAL(38,10)) AS DECIMAL(18,2)) END AS total
+         THEN TRY_CAST(trim(f[12], ' ') AS DECIMAL(18,2)) END AS total
   FROM split_lines
 ), parsed AS (
   SELECT *,

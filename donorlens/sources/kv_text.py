@@ -39,6 +39,6 @@ def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
 KV_LINES_PARSED_SQL = """
 SELECT line_id,
        substr(line, 1, strpos(line, chr(9)) - 1) AS key,
-       CAST(CAST(substr(line, strpos(line, chr(9)) + 1) AS DOUBLE) AS DECIMAL(18,2)) AS amount
+       CAST(substr(line, strpos(line, chr(9)) + 1) AS DECIMAL(18,2)) AS amount
 FROM city_total_lines
 """
