@@ -192,17 +192,20 @@ def observe_state_buckets(df: DataFrame, known_codes: Iterable[str],
 
     The counts are gathered while the returned DataFrame is consumed (by a
     write, for instance), with no extra read and no shuffle.  They are in the
-    Observation once an action has finished.  Returns the observed
-    DataFrame, the Observation and the metric names.
+    Observation once an action has finished.  The bucket is computed once
+    per row and each metric only compares it with its name.  Returns the
+    observed DataFrame (with the columns of ``df``), the Observation and the
+    metric names.
     """
-    codes = sorted(set(known_codes))
     from donorlens.functions.states import NULL_OR_EMPTY, UNKNOWN
 
+    codes = sorted(set(known_codes))
     names = codes + [UNKNOWN, NULL_OR_EMPTY]
-    bucket = state_bucket("donor_state", codes)
     observation = Observation(group)
-    metrics = [F.count_if(bucket == F.lit(name)).alias(name) for name in names]
-    return df.observe(observation, *metrics), observation, names
+    labelled = df.select("*", state_bucket("donor_state", codes).alias("_state_bucket"))
+    metrics = [F.count_if(F.col("_state_bucket") == F.lit(name)).alias(name) for name in names]
+    observed = labelled.observe(observation, *metrics).drop("_state_bucket")
+    return observed, observation, names
 
 
 def duplicate_id_report(df: DataFrame) -> DataFrame:

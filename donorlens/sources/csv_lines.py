@@ -51,30 +51,32 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` is ``fields`` for a line with fewer than 12 fields, ``number``
     when one of the three amounts does not read as a number, and null for an
     accepted line.  Every input row is kept.
+
+    The parse is one projection, so the split of a line is computed once
+    (common subexpressions are shared inside a projection).  Its result is
+    passed through ``inline``, a generator the optimizer does not see
+    through: otherwise a later filter on ``accepted`` would be rewritten to
+    split every line again for each field it tests.
     """
-    with_fields = lines.withColumn("_fields", csv_fields(line_col))
-    fields = F.col("_fields")
-    typed = with_fields.select(
-        "*",
-        *[F.get(fields, FIELD_POSITIONS[name]).alias(name) for name in DONATION_COLUMNS[:6]],
-        *[
-            parse_money(F.get(fields, FIELD_POSITIONS[name])).alias(name)
-            for name in DONATION_COLUMNS[6:]
-        ],
-    )
+    fields = csv_fields(line_col)
+    texts = [F.get(fields, FIELD_POSITIONS[name]).alias(name) for name in DONATION_COLUMNS[:6]]
+    amounts = {name: parse_money(F.get(fields, FIELD_POSITIONS[name])) for name in DONATION_COLUMNS[6:]}
     has_fields = F.size(fields) >= MIN_FIELDS
     numbers_ok = (
-        F.col("dollar_amount").isNotNull()
-        & F.col("support").isNotNull()
-        & F.col("total").isNotNull()
+        amounts["dollar_amount"].isNotNull()
+        & amounts["support"].isNotNull()
+        & amounts["total"].isNotNull()
     )
-    return typed.select(
-        "*",
+    parsed = F.struct(
+        *texts,
+        *[amount.alias(name) for name, amount in amounts.items()],
         (has_fields & numbers_ok).alias("accepted"),
         F.when(~has_fields, F.lit(REASON_FIELDS))
         .when(~numbers_ok, F.lit(REASON_NUMBER))
         .alias("reason"),
-    ).drop("_fields")
+    )
+    with_parse = lines.select("*", parsed.alias("_parsed"))
+    return with_parse.select(*[F.col(c) for c in lines.columns], F.inline(F.array("_parsed")))
 
 
 def accepted_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:

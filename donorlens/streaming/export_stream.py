@@ -29,10 +29,19 @@ LATE_FILE_WINDOW = "36500d"
 
 BATCH_COLUMN = "batch_id"
 
+# Whole files per micro-batch: enough to amortize the fixed cost of a batch,
+# few enough that one batch stays a bounded amount of work after a backlog.
+FILES_PER_BATCH = 16
 
-def export_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+
+def export_line_stream(spark: SparkSession, landing_dir: str,
+                       files_per_batch: int = FILES_PER_BATCH,
                        late_file_window: str = LATE_FILE_WINDOW) -> DataFrame:
-    """A streaming DataFrame ``[export_file, line]`` of the export files in ``landing_dir``."""
+    """A streaming DataFrame ``[export_file, line]`` of the export files in ``landing_dir``.
+
+    Files are taken oldest first by modification time, at most
+    ``files_per_batch`` per micro-batch, and each file whole.
+    """
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
