@@ -13,6 +13,7 @@ from donorlens.sources.csv_lines import (
     rejected_lines,
 )
 from donorlens.sources.kv_text import parse_kv_lines, read_kv_text
+from donorlens.sources.legacy_store import read_legacy_store
 from donorlens.sources.store import (
     read_store,
     read_keyed_export,
@@ -35,6 +36,7 @@ __all__ = [
     "read_export_files",
     "read_keyed_export",
     "read_kv_text",
+    "read_legacy_store",
     "read_store",
     "rejected_lines",
     "store_profile",

@@ -1,0 +1,168 @@
+"""Reading donation stores written by the original single-process converter.
+
+That converter wrote uncompressed Hadoop SequenceFiles.  Each record's key is
+the donation id as Hadoop Text; its value is the record written field by
+field: donation id, project id, city, state, teacher flag and timestamp as
+Java ``writeUTF`` strings (2-byte length, modified UTF-8), then dollar amount,
+support and total as big-endian 32-bit floats.  The value class named in the
+file header is not on Spark's classpath, so Hadoop's own readers refuse the
+files; this source reads the container layout directly.
+
+Files are cut into byte ranges like any splittable input and decoded in
+parallel with ``mapInPandas``.  A range owns the records that follow each
+sync marker starting inside it (the first range also owns those right after
+the header), so every record is decoded exactly once, and a range reads at
+most one sync interval past its end.  Amounts come back as the float's exact
+value rounded half-up to cents; 32-bit floats keep cents only below about
+131,072, which is a limit of the stored data.
+"""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from donorlens.schema import DONATION_COLUMNS, DONATION_SCHEMA
+
+SPLIT_BYTES = 64 * 1024 * 1024
+_SYNC_SIZE = 16
+_SYNC_ESCAPE = -1
+_CENT = Decimal("0.01")
+
+
+def _vint(buf: bytes, pos: int) -> tuple[int, int]:
+    """Decode a Hadoop variable-length integer at ``pos``; return (value, next pos)."""
+    first = struct.unpack_from(">b", buf, pos)[0]
+    if first >= -112:
+        return first, pos + 1
+    negative = first < -120
+    size = -(first + 120) if negative else -(first + 112)
+    value = int.from_bytes(buf[pos + 1:pos + 1 + size], "big")
+    return (value ^ -1 if negative else value), pos + 1 + size
+
+
+def java_utf(raw: bytes) -> str:
+    """Decode Java's modified UTF-8 (2-byte NUL, surrogates as 3-byte units)."""
+    text = raw.replace(b"\xc0\x80", b"\x00").decode("utf-8", "surrogatepass")
+    return text.encode("utf-16-be", "surrogatepass").decode("utf-16-be")
+
+
+class _Reader:
+    def __init__(self, handle, size: int):
+        self.handle = handle
+        self.size = size
+
+    def read_at(self, pos: int, n: int) -> bytes:
+        self.handle.seek(pos)
+        return self.handle.read(n)
+
+    def header(self) -> tuple[int, bytes]:
+        """Return (offset of the first record, sync marker)."""
+        head = self.read_at(0, min(self.size, 1 << 20))
+        if head[:3] != b"SEQ":
+            raise ValueError("not a SequenceFile")
+        pos = 4
+        for _ in range(2):  # key and value class names
+            length, pos = _vint(head, pos)
+            pos += length
+        compressed, block = head[pos], head[pos + 1]
+        pos += 2
+        if compressed or block:
+            raise ValueError("compressed SequenceFiles are not supported")
+        (entries,) = struct.unpack_from(">i", head, pos)
+        pos += 4
+        for _ in range(2 * entries):
+            length, pos = _vint(head, pos)
+            pos += length
+        return pos + _SYNC_SIZE, head[pos:pos + _SYNC_SIZE]
+
+    def first_sync_after(self, start: int, sync: bytes) -> int | None:
+        """Offset of the first sync escape at or after ``start``, or None."""
+        pos = start
+        chunk = 1 << 16
+        while pos < self.size:
+            window = self.read_at(pos, chunk + 4 + _SYNC_SIZE)
+            hit = window.find(sync, 4)
+            if 0 <= hit and hit - 4 < chunk:
+                return pos + hit - 4
+            pos += chunk
+        return None
+
+
+def _decode_value(value: bytes) -> tuple:
+    pos = 0
+    texts = []
+    for _ in range(6):
+        (length,) = struct.unpack_from(">H", value, pos)
+        texts.append(java_utf(value[pos + 2:pos + 2 + length]))
+        pos += 2 + length
+    amounts = struct.unpack_from(">fff", value, pos)
+    money = [Decimal(a).quantize(_CENT, rounding=ROUND_HALF_UP) for a in amounts]
+    return (*texts, *money)
+
+
+def decode_range(handle, size: int, start: int, end: int) -> list[tuple]:
+    """Records owned by the byte range [start, end) of one SequenceFile."""
+    reader = _Reader(handle, size)
+    first_record, sync = reader.header()
+    if start == 0:
+        pos = first_record
+    else:
+        marker = reader.first_sync_after(max(start, first_record), sync)
+        if marker is None or marker >= end:
+            return []
+        pos = marker + 4 + _SYNC_SIZE
+    rows = []
+    while pos + 4 <= size:
+        (length,) = struct.unpack(">i", reader.read_at(pos, 4))
+        if length == _SYNC_ESCAPE:
+            if pos >= end:
+                break
+            pos += 4 + _SYNC_SIZE
+            continue
+        record = reader.read_at(pos + 4, 4 + length)
+        (key_length,) = struct.unpack_from(">i", record, 0)
+        rows.append(_decode_value(record[4 + key_length:4 + length]))
+        pos += 8 + length
+    return rows
+
+
+def _open(path: str):
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _decode_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, size, start, end in batch[["path", "length", "start", "end"]].itertuples(
+                index=False):
+            with _open(path) as handle:
+                rows = decode_range(handle, int(size), int(start), int(end))
+            yield pd.DataFrame(rows, columns=DONATION_COLUMNS)
+
+
+def read_legacy_store(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read legacy SequenceFile stores (a file, folder or glob) as typed donation records.
+
+    Only file names and sizes are listed on the driver; each byte range
+    becomes its own task.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    starts = F.when(
+        F.col("length") > 0,
+        F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")),
+    ).otherwise(F.array().cast("array<bigint>"))
+    ranges = files.select("path", "length", F.explode(starts).alias("start")).select(
+        "path", "length", "start", F.least(F.col("start") + split_bytes, F.col("length")).alias("end")
+    )
+    n_ranges = max(1, ranges.count())
+    return ranges.repartition(n_ranges, "path", "start").mapInPandas(
+        _decode_partitions, DONATION_SCHEMA
+    )

@@ -1,0 +1,96 @@
+"""The legacy SequenceFile reader against files built byte by byte in the test.
+
+The records are made up for the test, with odd text (non-ASCII, a character
+outside the Basic Multilingual Plane, a NUL) and sync markers every few
+records, the way the original converter's writer placed them.
+"""
+
+from __future__ import annotations
+
+import os
+import struct
+from decimal import Decimal
+
+import pytest
+
+from donorlens.sources.legacy_store import decode_range, java_utf, read_legacy_store
+
+SYNC = bytes(range(100, 116))
+
+
+def vint(n: int) -> bytes:
+    assert 0 <= n <= 127
+    return bytes([n])
+
+
+def text(s: str) -> bytes:
+    raw = s.encode("utf-8")
+    return vint(len(raw)) + raw
+
+
+def modified_utf(s: str) -> bytes:
+    units = s.encode("utf-16-be", "surrogatepass")
+    out = bytearray()
+    for i in range(0, len(units), 2):
+        c = int.from_bytes(units[i:i + 2], "big")
+        if 0 < c < 0x80:
+            out.append(c)
+        elif c < 0x800:
+            out += bytes([0xC0 | (c >> 6), 0x80 | (c & 0x3F)])
+        else:
+            out += bytes([0xE0 | (c >> 12), 0x80 | ((c >> 6) & 0x3F), 0x80 | (c & 0x3F)])
+    return struct.pack(">H", len(out)) + bytes(out)
+
+
+def legacy_file(records, sync_every: int = 3) -> bytes:
+    out = bytearray(b"SEQ\x06" + text("org.apache.hadoop.io.Text") + text("legacy.Record"))
+    out += b"\x00\x00" + struct.pack(">i", 0) + SYNC
+    for i, rec in enumerate(records):
+        if i and i % sync_every == 0:
+            out += struct.pack(">i", -1) + SYNC
+        key = text(rec[0])
+        value = b"".join(modified_utf(v) for v in rec[:6]) + struct.pack(">fff", *rec[6:])
+        out += struct.pack(">ii", len(key) + len(value), len(key)) + key + value
+    return bytes(out)
+
+
+RECORDS = [
+    (f"d{i:02d}", f"p{i}", city, "CA" if i % 2 else "ny", "t" if i % 3 else "", "2018-01-01",
+     float(i) * 1.25, 0.5, float(i) * 1.25 + 0.5)
+    for i, city in enumerate(["Fresno", "Zürich", "Straße", "𝔸lbany", "a\x00b", ""] * 4)
+]
+
+
+def expected_rows():
+    def cents(x):
+        return Decimal(x).quantize(Decimal("0.01"))
+    return sorted((*r[:6], cents(r[6]), cents(r[7]), cents(r[8])) for r in RECORDS)
+
+
+def test_java_utf_round_trip():
+    for s in ["plain", "Zürich", "𝔸", "a\x00b", ""]:
+        assert java_utf(modified_utf(s)[2:]) == s
+
+
+def test_ranges_cover_every_record_once(tmp_path):
+    data = legacy_file(RECORDS)
+    path = tmp_path / "store.seq"
+    path.write_bytes(data)
+    for split in (1, 7, 50, 97, 400, len(data)):
+        rows = []
+        with open(path, "rb") as handle:
+            for start in range(0, len(data), split):
+                rows += decode_range(handle, len(data), start, min(start + split, len(data)))
+        assert sorted(rows) == expected_rows(), split
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1 << 20])
+def test_read_legacy_store_folder(spark, tmp_path, split_bytes):
+    folder = tmp_path / "legacy"
+    folder.mkdir()
+    (folder / "part-0.seq").write_bytes(legacy_file(RECORDS[:11]))
+    (folder / "part-1.seq").write_bytes(legacy_file(RECORDS[11:], sync_every=2))
+    df = read_legacy_store(spark, str(folder), split_bytes=split_bytes)
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == expected_rows()
+    assert os.path.exists(folder / "part-0.seq")
