@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.states import state_bucket
 from donorlens.operators.filters import has_state, non_teacher_with_city
+from donorlens.operators.positions import running_sum_within, sorted_and_frozen
 from donorlens.schema import DONATION_COLUMNS
 
 
@@ -86,28 +87,26 @@ def stddev_by_state(df: DataFrame) -> DataFrame:
 def _distribution(df: DataFrame, key: str, value: str) -> DataFrame:
     """Count, mean, exact median and population standard deviation of ``value`` per ``key``.
 
-    One scan: rows are counted per (key, value) inside each task before the
-    shuffle, so repeats fold early and a key's rows never meet in one task;
-    only its distinct values do, and the window below sorts and spills like
-    any Spark sort.  Over a key's ordered distinct values, running counts
-    locate the middle rank (or the two middle ranks of an even count), whose
-    mean is the median.  The deviation is the two-pass form
-    sqrt(sum(c * (x - mean)^2) / n), accurate for large means.  All window
-    functions share one partitioning and one sort, and the final grouping
-    reuses that partitioning.
+    Rows are first counted per (key, value) inside each task, so repeats fold
+    before the shuffle.  The distinct (key, value) pairs are then sorted by
+    Spark's range-partitioned sort and numbered with running counts along
+    that order (``running_sum_within``): a key holding a third of all rows is
+    spread over many sort partitions, and no task holds a whole key.  The
+    middle rank (or the two middle ranks of an even count) picks the median;
+    the deviation is the two-pass form sqrt(sum(c * (x - mean)^2) / n),
+    accurate for large means.  The final per-key fold is a partial
+    aggregate.  ``key`` must not be null; null values are ignored.
     """
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(key)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.select(
-        key,
-        value,
-        "_c",
-        F.sum("_c").over(w_run).alias("_cum"),
-        F.sum("_c").over(w_all).alias("_n"),
-        F.sum(F.col(value) * F.col("_c")).over(w_all).alias("_sum"),
+    hist = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(key, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    n = F.col("_n")
+    frozen = sorted_and_frozen(hist, [F.col(key).asc(), F.col(value).asc()])
+    ranked = running_sum_within(
+        frozen, key, "_cum", weight="_c", group_sums={"_sum": F.col(value) * F.col("_c")}
+    )
+    n = F.col("_cum_total")
     lo = F.floor((n + 1) / 2)
     hi = F.floor(n / 2) + 1
     starts = F.col("_cum") - F.col("_c")
@@ -116,12 +115,12 @@ def _distribution(df: DataFrame, key: str, value: str) -> DataFrame:
     mean = F.col("_sum").cast("double") / n
     sq_dev = F.col("_c") * F.pow(F.col(value).cast("double") - mean, 2)
     return ranked.groupBy(key).agg(
-        F.first("_n").alias("count"),
+        F.first(n).alias("count"),
         F.first(mean).alias("average"),
         ((F.max(F.when(holds_lo, F.col(value))) + F.max(F.when(holds_hi, F.col(value)))) / 2)
         .cast("double")
         .alias("median"),
-        F.sqrt(F.sum(sq_dev) / F.first("_n")).alias("std_dev"),
+        F.sqrt(F.sum(sq_dev) / F.first(n)).alias("std_dev"),
     )
 
 

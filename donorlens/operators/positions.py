@@ -72,24 +72,52 @@ def number_rows(frozen: DataFrame, name: str = "position", group: str | None = N
     )
 
 
-def number_rows_within(frozen: DataFrame, group: str, name: str) -> DataFrame:
-    """Add 1-based ``name`` counting a row's place among rows of the same ``group``
-    value, along the frozen order, where the group's rows need not be contiguous.
-
-    The running count inside a partition comes from a window over
-    (partition, group), whose size is bounded by one partition; counts of
-    earlier partitions come from a small per-(partition, group) table.  No
-    task ever holds a whole group, however large the group is.
+def running_sum_within(frozen: DataFrame, group: str, name: str, weight: str | None = None,
+                       group_sums: dict[str, Column] | None = None) -> DataFrame:
+    """Add ``name``: the running sum of ``weight`` (1 per row by default) over the
+    rows of the same ``group`` value, along the frozen order, this row included.
+
+    A group's rows need not be contiguous.  The running sum inside a
+    partition comes from a window over (partition, group), whose size is
+    bounded by one partition; sums over earlier partitions come from a small
+    per-(partition, group) table.  No task ever holds a whole group, however
+    large it is.  ``group_sums`` maps output names to per-row expressions
+    whose total over the whole group is added to every row, with the
+    group's total weight as ``<name>_total``.  ``group`` must not be null.
     """
-    indexed = _with_partition_index(frozen)
-    local_rank = F.row_number().over(Window.partitionBy(_PID, group).orderBy(_LOCAL))
-    ranked = indexed.select("*", local_rank.alias("_in_part"))
-    stats = indexed.groupBy(_PID, group).agg(F.count(F.lit(1)).alias("_n"))
+    w = F.lit(1).cast("long") if weight is None else F.col(weight)
+    extra = dict(group_sums or {})
+    indexed = _with_partition_index(frozen).select("*", w.alias("_w"))
+    local = F.sum("_w").over(
+        Window.partitionBy(_PID, group).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = indexed.select("*", local.alias("_in_part"))
+    stats = indexed.groupBy(_PID, group).agg(
+        F.sum("_w").alias("_n"), *[F.sum(expr).alias(f"_s_{out}") for out, expr in extra.items()]
+    )
     earlier = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(group)
     offsets = stats.select(
-        _PID, group, (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset")
+        _PID,
+        group,
+        (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(whole).alias(f"{name}_total"),
+        *[F.sum(f"_s_{out}").over(whole).alias(out) for out in extra],
     )
     joined = ranked.join(offsets, [_PID, group], "inner")
     return joined.select(
-        *frozen.columns, _PID, _LOCAL, (F.col("_offset") + F.col("_in_part")).alias(name)
+        *frozen.columns,
+        _PID,
+        _LOCAL,
+        (F.col("_offset") + F.col("_in_part")).alias(name),
+        f"{name}_total",
+        *extra,
     )
+
+
+def number_rows_within(frozen: DataFrame, group: str, name: str) -> DataFrame:
+    """Add 1-based ``name`` counting a row's place among rows of the same ``group``
+    value along the frozen order, where the group's rows need not be
+    contiguous (see ``running_sum_within``)."""
+    out = running_sum_within(frozen, group, name)
+    return out.drop(f"{name}_total")

@@ -32,15 +32,18 @@ def test_city_filter_and_columns_reach_the_scan(records):
 
 
 def test_state_filter_and_columns_reach_the_scan(records):
-    plan = plan_text(aggregates.state_total_summary(records))
+    plan = plan_text(aggregates.avg_by_state(records))
     assert "PushedFilters: [IsNotNull(donor_state), Not(EqualTo(donor_state,))]" in plan
     assert "ReadSchema: struct<donor_state:string,total:decimal(18,2)>" in plan
 
 
-def test_state_statistics_shuffle_once_after_partial_counts(records):
+def test_median_never_windows_over_a_whole_state(records):
     plan = plan_text(aggregates.state_total_summary(records))
-    assert "partial_count" in plan
-    assert plan.count("Exchange hashpartitioning(state") == 2
+    # the row-level running count is partitioned by (sort partition, state);
+    # only the small per-(partition, state) table is windowed by state
+    assert "windowspecdefinition(_pos_pid" in plan
+    assert "Scan ExistingRDD[state" in plan
+    assert "partial_first" in plan
 
 
 @pytest.mark.parametrize("build", [
