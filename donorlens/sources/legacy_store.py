@@ -20,15 +20,21 @@ value rounded half-up to cents; 32-bit floats keep cents only below about
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.schema import DONATION_COLUMNS, DONATION_SCHEMA
 
+# The decoding functions travel with each task by value, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPLIT_BYTES = 64 * 1024 * 1024
 _SYNC_SIZE = 16
 _SYNC_ESCAPE = -1
@@ -48,22 +54,35 @@ def _vint(buf: bytes, pos: int) -> tuple[int, int]:
 
 def java_utf(raw: bytes) -> str:
     """Decode Java's modified UTF-8 (2-byte NUL, surrogates as 3-byte units)."""
+    if b"\xc0\x80" not in raw and b"\xed" not in raw:
+        return raw.decode("utf-8")
     text = raw.replace(b"\xc0\x80", b"\x00").decode("utf-8", "surrogatepass")
     return text.encode("utf-16-be", "surrogatepass").decode("utf-16-be")
 
 
 class _Reader:
+    """Random reads over one file, served from a buffer refilled in large blocks."""
+
+    BLOCK = 1 << 20
+
     def __init__(self, handle, size: int):
         self.handle = handle
         self.size = size
+        self.buf = b""
+        self.buf_start = 0
 
     def read_at(self, pos: int, n: int) -> bytes:
-        self.handle.seek(pos)
-        return self.handle.read(n)
+        offset = pos - self.buf_start
+        if offset < 0 or offset + n > len(self.buf):
+            self.handle.seek(pos)
+            self.buf = self.handle.read(max(n, self.BLOCK))
+            self.buf_start = pos
+            offset = 0
+        return self.buf[offset:offset + n]
 
     def header(self) -> tuple[int, bytes]:
         """Return (offset of the first record, sync marker)."""
-        head = self.read_at(0, min(self.size, 1 << 20))
+        head = self.read_at(0, min(self.size, self.BLOCK))
         if head[:3] != b"SEQ":
             raise ValueError("not a SequenceFile")
         pos = 4
