@@ -20,6 +20,7 @@ from donorlens.operators.filters import (
     has_state,
     keyed_sample,
     non_teacher_with_city,
+    project_measure,
     random_sample,
 )
 from donorlens.operators.ordering import (
@@ -51,6 +52,7 @@ __all__ = [
     "number_rows_within",
     "observe_state_buckets",
     "partitioned_sort",
+    "project_measure",
     "random_sample",
     "rank_descending",
     "sorted_and_frozen",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.hashing import keyed_sample_hash, keyed_sample_threshold
@@ -27,6 +27,14 @@ def has_state(df: DataFrame) -> DataFrame:
     return df.where(F.col("donor_state").isNotNull() & (F.col("donor_state") != ""))
 
 
+def project_measure(df: DataFrame, keys: dict[str, Column | str],
+                    measure: str = "total") -> DataFrame:
+    """Narrow records to named key expressions and one amount, e.g.
+    ``{"city": F.upper("donor_city")}`` or ``{"state": "donor_state"}``."""
+    cols = [(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in keys.items()]
+    return df.select(*cols, F.col(measure))
+
+
 def sample_fraction(percent: float) -> float:
     """A percent (0.5 means 0.5%) as a keep probability clamped to [0, 1]."""
     return min(1.0, max(0.0, float(percent) / 100.0))

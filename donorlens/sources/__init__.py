@@ -9,6 +9,7 @@ from donorlens.sources.csv_lines import (
     export_file_audit,
     load_audit,
     parse_export_lines,
+    read_donation_csv,
     read_export_files,
     rejected_lines,
 )
@@ -21,7 +22,7 @@ from donorlens.sources.store import (
     write_keyed_export,
     write_store,
 )
-from donorlens.sources.reports import write_text_report
+from donorlens.sources.reports import record_lines, write_text_report
 
 __all__ = [
     "ACCEPTED_ROWS_SQL",
@@ -33,6 +34,8 @@ __all__ = [
     "load_audit",
     "parse_export_lines",
     "parse_kv_lines",
+    "record_lines",
+    "read_donation_csv",
     "read_export_files",
     "read_keyed_export",
     "read_kv_text",

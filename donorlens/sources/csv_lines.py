@@ -84,6 +84,11 @@ def accepted_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parse_export_lines(lines, line_col).where(F.col("accepted")).select(*DONATION_COLUMNS)
 
 
+def read_donation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed donation records from export files (a file, folder or glob)."""
+    return accepted_rows(read_export_files(spark, path))
+
+
 def load_audit(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: ``processed`` (all lines) and ``errors`` (rejected lines)."""
     parsed = parse_export_lines(lines.select(line_col), line_col)

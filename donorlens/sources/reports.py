@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.functions.text import java_double_text, listing_line, sort_key_text
+from donorlens.functions.text import listing_line, sort_key_text
 
 
 def _c(name: str) -> Column:
@@ -50,6 +50,11 @@ def report_lines(df: DataFrame, layout: str) -> DataFrame:
     return df.select(LAYOUTS[layout]().alias("value"))
 
 
+def record_lines(records: DataFrame) -> DataFrame:
+    """Every record as one ``id,[project,city,state,teacher,timestamp,amount,support,total]`` line."""
+    return records.select(listing_line().alias("line"))
+
+
 def write_text_report(df: DataFrame, path: str, layout: str,
                       partition_by: str | None = None) -> None:
     """Write ``df`` as report lines into a new text folder; an existing folder is refused.
