@@ -5,12 +5,15 @@ from donorlens.operators.aggregates import (
     avg_by_state,
     avg_by_state_city,
     count_by_state_bucket,
+    distinct_cities_by_state,
     duplicate_id_report,
     exact_median,
     median_by_state,
     median_stddev_by_state,
     merge_averages,
     observe_state_buckets,
+    project_giving_summary,
+    state_min_max_count,
     state_total_summary,
     stddev_by_state,
     sum_by_city,
@@ -39,6 +42,7 @@ __all__ = [
     "avg_by_state",
     "avg_by_state_city",
     "count_by_state_bucket",
+    "distinct_cities_by_state",
     "duplicate_id_report",
     "exact_median",
     "grouped_sort",
@@ -52,12 +56,14 @@ __all__ = [
     "number_rows_within",
     "observe_state_buckets",
     "partitioned_sort",
+    "project_giving_summary",
     "project_measure",
     "random_sample",
     "rank_descending",
     "sorted_and_frozen",
     "sorted_runs",
     "state_city_total_order",
+    "state_min_max_count",
     "state_total_summary",
     "stddev_by_state",
     "sum_by_city",

@@ -207,6 +207,51 @@ def observe_state_buckets(df: DataFrame, known_codes: Iterable[str],
     return observed, observation, names
 
 
+def project_giving_summary(df: DataFrame) -> DataFrame:
+    """Per project: gifts, their exact total, smallest and largest total, and mean.
+
+    A few projects draw a large share of all gifts; every measure here is a
+    partial aggregate, so a hot project costs one partial row per task.
+    """
+    return df.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("donations"),
+        F.sum("total").alias("total"),
+        F.min("total").alias("min_total"),
+        F.max("total").alias("max_total"),
+        _mean(),
+    )
+
+
+def state_min_max_count(df: DataFrame) -> DataFrame:
+    """Per state as written: smallest and largest total and the number of gifts."""
+    return (
+        has_state(df)
+        .groupBy(F.col("donor_state").alias("state"))
+        .agg(
+            F.min("total").alias("min_total"),
+            F.max("total").alias("max_total"),
+            F.count(F.lit(1)).alias("count"),
+        )
+    )
+
+
+def distinct_cities_by_state(df: DataFrame) -> DataFrame:
+    """Per state as written: how many distinct upper-cased, non-empty cities gave.
+
+    Distinct (state, city) pairs are found first (folded inside each task),
+    then counted per state, so a state with many gifts never meets in one
+    task; only its distinct cities do, one row each, pre-counted per task.
+    """
+    city = F.upper(F.col("donor_city"))
+    pairs = (
+        has_state(df)
+        .where(F.col("donor_city").isNotNull() & (F.col("donor_city") != ""))
+        .select(F.col("donor_state").alias("state"), city.alias("city"))
+        .distinct()
+    )
+    return pairs.groupBy("state").agg(F.count(F.lit(1)).alias("cities"))
+
+
 def duplicate_id_report(df: DataFrame) -> DataFrame:
     """Donation ids held by two or more rows, with ``records`` and distinct ``versions``.
 

@@ -274,6 +274,23 @@ def run_state_approx_median_totals(spark: SparkSession, tables_dir: str) -> Data
     return agg.approx_median_by_state(_records(spark, tables_dir))
 
 
+# Further summaries of the store
+
+def run_project_giving_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project: gifts, exact total, smallest and largest total, and mean."""
+    return agg.project_giving_summary(_records(spark, tables_dir))
+
+
+def run_state_min_max_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: smallest and largest total and the number of gifts."""
+    return agg.state_min_max_count(_records(spark, tables_dir))
+
+
+def run_distinct_cities_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: the number of distinct upper-cased cities that gave."""
+    return agg.distinct_cities_by_state(_records(spark, tables_dir))
+
+
 # DuckDB statements that state what the jobs above return, over views named
 # after the tables.  DuckDB upper-cases "ß" to "ẞ" where Spark (and the
 # city grouping) use the full mapping "SS", so the statements spell that out.
@@ -435,3 +452,22 @@ CITY_AVERAGE_ROLLUP_SQL = """
 SELECT state, city, sum(average * count) / sum(count) AS average, sum(count)::BIGINT AS count
 FROM average_partials GROUP BY state, city
 """
+
+PROJECT_GIVING_SUMMARY_SQL = """
+SELECT project_id, count(*)::BIGINT AS donations, CAST(sum(total) AS DECIMAL(28,2)) AS total,
+       min(total) AS min_total, max(total) AS max_total, sum(total)::DOUBLE / count(*) AS average
+FROM donation_records GROUP BY project_id
+"""
+
+STATE_MIN_MAX_COUNT_SQL = f"""
+SELECT donor_state AS state, min(total) AS min_total, max(total) AS max_total,
+       count(*)::BIGINT AS count
+FROM donation_records WHERE {_STATE_FILTER_SQL} GROUP BY donor_state
+"""
+
+DISTINCT_CITIES_BY_STATE_SQL = f"""
+SELECT donor_state AS state, count(DISTINCT {_CITY_SQL})::BIGINT AS cities
+FROM donation_records
+WHERE {_STATE_FILTER_SQL} AND donor_city IS NOT NULL AND donor_city <> ''
+GROUP BY donor_state
+"""
