@@ -136,42 +136,65 @@ def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], D
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
-def _read_versions(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(state_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def _previous_top_k(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame | None:
+    """The state left by the batch before ``batch_id``.
+
+    Batch ids run consecutively and each batch writes its version before it
+    commits, so the previous version is normally ``batch_id - 1``; only if
+    that one is missing are the versions listed to find the latest earlier one.
+    """
+    if batch_id == 0:
+        return None
+    previous = _read_parquet(spark, f"{versions_dir}/{BATCH_COLUMN}={batch_id - 1}")
+    if previous is not None:
+        return previous.select(*DONATION_COLUMNS)
+    versions = _read_parquet(spark, versions_dir)
+    if versions is None:
+        return None
+    earlier = versions.where(F.col(BATCH_COLUMN) < batch_id)
+    latest = earlier.agg(F.max(BATCH_COLUMN).alias("_latest"))
+    return earlier.join(F.broadcast(latest), F.col(BATCH_COLUMN) == F.col("_latest")).select(
+        *DONATION_COLUMNS
+    )
+
+
 def start_running_top_k(lines: DataFrame, by: str, state_dir: str, checkpoint_dir: str,
                         k: int = 5, available_now: bool = True,
                         interval: str | None = None) -> StreamingQuery:
     """Keep one record for each of the ``k`` largest distinct values of ``by``.
 
     Each micro-batch finds its own top ``k`` with the batch operator and
-    merges it with the previous batch's ``k`` records; only those ``k`` rows
-    are kept as state, in ``<state_dir>/batch_id=n``.  A replayed batch reads
-    the state of the batches before it, so it yields the same result again.
+    merges it with the ``k`` records the previous batch left, so the state
+    is ``k`` rows whatever the stream's length.  Batch ``n`` writes its state
+    to ``<state_dir>/versions/batch_id=n`` and the current answer to
+    ``<state_dir>/current``; a replayed batch starts again from batch
+    ``n - 1``'s state, so it yields the same result.
     """
+    versions_dir = f"{state_dir}/versions"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         records = accepted_stream(batch)
         candidates = top_k_distinct(records, by, k).select(*DONATION_COLUMNS)
-        versions = _read_versions(session, state_dir)
-        if versions is not None:
-            earlier = versions.where(F.col(BATCH_COLUMN) < batch_id)
-            candidates = candidates.unionByName(earlier.select(*DONATION_COLUMNS))
-        merged = top_k_distinct(candidates, by, k).select(*DONATION_COLUMNS)
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/{BATCH_COLUMN}={batch_id}")
+        previous = _previous_top_k(session, versions_dir, batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous)
+        merged = top_k_distinct(candidates, by, k).coalesce(1).checkpoint(eager=True)
+        merged.select(*DONATION_COLUMNS).write.mode("overwrite").parquet(
+            f"{versions_dir}/{BATCH_COLUMN}={batch_id}")
+        merged.write.mode("overwrite").parquet(f"{state_dir}/current")
 
     writer = lines.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
-def read_running_top_k(spark: SparkSession, state_dir: str, by: str, k: int = 5) -> DataFrame:
+def read_running_top_k(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current top ``k`` records, ``position`` 1 being the smallest value."""
-    versions = spark.read.parquet(state_dir)
-    latest = versions.agg(F.max(BATCH_COLUMN).alias("_latest"))
-    current = versions.join(F.broadcast(latest), F.col(BATCH_COLUMN) == F.col("_latest"))
-    return top_k_distinct(current.select(*DONATION_COLUMNS), by, k)
+    return spark.read.parquet(f"{state_dir}/current").select("position", *DONATION_COLUMNS)

@@ -101,7 +101,7 @@ def test_running_top_five_equals_batch(spark, tmp_path, all_lines):
     state_dir = str(tmp_path / "top")
     run_legs(spark, tmp_path,
              lambda lines, ckpt: es.start_running_top_k(lines, "dollar_amount", state_dir, ckpt))
-    got = es.read_running_top_k(spark, state_dir, "dollar_amount")
+    got = es.read_running_top_k(spark, state_dir)
     expected = top_k_distinct(csv_lines.accepted_rows(all_lines), "dollar_amount", 5)
     columns = ["position", *DONATION_COLUMNS]
     assert rows(got, columns) == rows(expected, columns)
