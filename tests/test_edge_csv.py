@@ -153,3 +153,34 @@ def test_empty_input_gives_no_rows(spark, records):
     assert aggregates.count_by_state_bucket(empty, DEFAULT_CODES).count() == 0
     assert ordering.top_k_distinct(empty, "dollar_amount").count() == 0
     assert ordering.total_order_sort(empty).count() == 0
+
+
+def test_reports_refuse_an_existing_folder(records, tmp_path):
+    from donorlens.sources.reports import write_text_report
+
+    out = str(tmp_path / "report")
+    write_text_report(aggregates.sum_by_city(records), out, "sum")
+    with pytest.raises(Exception):
+        write_text_report(aggregates.sum_by_city(records), out, "sum")
+
+
+def test_read_donation_csv_from_files(spark, tmp_path):
+    from donorlens.sources.csv_lines import read_donation_csv
+
+    (tmp_path / "a.csv").write_text("\n".join(EDGE_LINES[:8]) + "\n")
+    (tmp_path / "b.csv").write_text("\n".join(EDGE_LINES[8:]) + "\n")
+    ids = sorted(r["donation_id"] for r in read_donation_csv(spark, str(tmp_path)).collect())
+    assert ids == [f"d{i:02d}" for i in range(1, 13)]
+
+
+def test_record_lines_and_projection(records):
+    from pyspark.sql import functions as F
+
+    from donorlens.operators.filters import project_measure
+    from donorlens.sources.reports import record_lines
+
+    lines = {r["line"] for r in record_lines(records).collect()}
+    assert "d05,[p3,,CA,f,2018-01-05 10:00:00,100.0,15.0,115.0]" in lines
+    projected = project_measure(records, {"city": F.upper("donor_city")})
+    assert projected.columns == ["city", "total"]
+    assert projected.count() == 12
