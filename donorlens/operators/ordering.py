@@ -107,13 +107,24 @@ def top_k_distinct(df: DataFrame, by: str, k: int = 5) -> DataFrame:
     """One record for each of the ``k`` largest distinct values of ``by``, smallest first.
 
     Equal values collapse to one row, so this is not the ``k`` largest rows.
-    The ``k`` values are found first (partial distinct per task, then a
-    bounded top-k); at most ``k`` values are broadcast to pick the records,
-    and of each value's records the one with the greatest donation id (then
-    the greatest other fields) is kept.  ``position`` 1 is the smallest.
+    The ``k`` values are found first from the ``by`` column alone (partial
+    distinct per task, then a bounded top-k) and brought to the driver: at
+    most ``k`` values.  They then filter the records as an ``IN`` list, which
+    reaches the Parquet scan, so row groups whose min/max cannot hold one of
+    these extreme values are skipped.  Of each value's records the one with
+    the greatest donation id (then the greatest other fields) is kept.
+    ``position`` 1 is the smallest value.  Null values are ignored.
     """
-    top_values = df.select(by).distinct().orderBy(F.col(by).desc()).limit(k)
-    chosen = df.join(F.broadcast(top_values), by, "left_semi")
+    top_values = [
+        row[0]
+        for row in df.where(F.col(by).isNotNull())
+        .select(by)
+        .distinct()
+        .orderBy(F.col(by).desc())
+        .limit(k)
+        .collect()
+    ]
+    chosen = df.where(F.col(by).isin(top_values)) if top_values else df.limit(0)
     rest = [c for c in DONATION_COLUMNS if c != by]
     picked = chosen.groupBy(by).agg(F.max(F.struct(*rest)).alias("_r"))
     # At most k rows remain, so a window over all of them is bounded.

@@ -60,7 +60,13 @@ def test_no_python_and_no_unbounded_single_partition(records, build):
     assert not any(name in plan for name in PYTHON_EXECS)
     if "SinglePartition" in plan:
         # only the top-k result (at most k rows) may be gathered in one place
-        assert "TakeOrderedAndProject(limit=5" in plan
+        assert "In(dollar_amount," in plan
+
+
+def test_top_k_values_filter_the_scan(records):
+    plan = plan_text(ordering.top_k_distinct(records, "dollar_amount"))
+    assert "PushedFilters: [In(dollar_amount, [" in plan
+    assert "BroadcastExchange" not in plan
 
 
 def test_csv_parse_is_one_codegen_stage(spark):
