@@ -49,7 +49,9 @@ def load_csv_lines(lines: DataFrame, store_dir: str, line_col: str = "line") ->
     """Load export lines into a new typed store folder and count lines on the way.
 
     The counts are observed during the single write pass, with no second
-    read of the lines.
+    read of the lines.  The observed step sits in the write's final stage
+    (there is no shuffle after it), whose metrics Spark takes from
+    successful task attempts only, so retried tasks do not count twice.
     """
     parsed = parse_export_lines(lines.select(line_col), line_col)
     observation = Observation("load")
@@ -127,10 +129,11 @@ def city_giving_ranking(records: DataFrame, out_dir: str | None = None,
     With ``totals_dir`` the per-city report is written first; with
     ``out_dir`` the ranked ``total<TAB>CITY`` lines are written in rank order.
     """
-    totals = sum_by_city(records)
+    ranked = rank_descending(sum_by_city(records), "total", "city")
+    # Both reports are cut from the one frozen ranking: the store is
+    # aggregated once.
     if totals_dir is not None:
-        write_text_report(totals, totals_dir, "sum")
-    ranked = rank_descending(totals, "total", "city")
+        write_text_report(ranked, totals_dir, "sum")
     if out_dir is not None:
         write_text_report(ranked, out_dir, "ranked")
     return ranked.select("position", "total", "city")
