@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "donorlens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Sorted results are checkpointed to the shared folder; let Spark
+        # delete those files once the DataFrames reading them are gone.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
