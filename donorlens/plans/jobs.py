@@ -219,27 +219,44 @@ def sorted_report(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     return result
 
 
-def _write_outputs(result: DataFrame, out_dir: str | None, column: str) -> DataFrame:
-    if out_dir is not None:
+def write_sorted_outputs(result: DataFrame, out_dir: str, column: str, n: int,
+                         single_file: bool = False) -> None:
+    """Write split sorted outputs as ``[state:S, city:C, total:T]<TAB>listing`` lines.
+
+    By default each output is a sub-folder ``<column>=i`` of ordered part
+    files, written by many tasks.  With ``single_file`` each output is one
+    file ``part-0000i-*`` written by one task in ``position`` order; that
+    puts a whole output through one writer, so it suits small results only.
+    """
+    if not single_file:
         write_text_report(result, out_dir, "sorted", partition_by=column)
-    return result
+        return
+    per_output = result.repartitionById(n, F.col(column)).sortWithinPartitions("position")
+    write_text_report(per_output, out_dir, "sorted")
 
 
-def sorted_runs_report(records: DataFrame, out_dir: str | None = None, n: int = 3) -> DataFrame:
-    """Records with a state split into ``n`` sorted runs, one sub-folder per run."""
-    return _write_outputs(sorted_runs(records, n), out_dir, "run")
+def sorted_runs_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
+                       single_file: bool = False) -> DataFrame:
+    """Records with a state split into ``n`` sorted runs, written one output per run."""
+    result = sorted_runs(records, n)
+    if out_dir is not None:
+        write_sorted_outputs(result, out_dir, "run", n, single_file)
+    return result
 
 
-def partitioned_sort_report(records: DataFrame, out_dir: str | None = None,
-                            n: int = 3) -> DataFrame:
+def partitioned_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
+                            single_file: bool = False) -> DataFrame:
     """Records with a state hash-split by state into ``n`` sorted outputs."""
-    return _write_outputs(partitioned_sort(records, n), out_dir, "bucket")
+    result = partitioned_sort(records, n)
+    if out_dir is not None:
+        write_sorted_outputs(result, out_dir, "bucket", n, single_file)
+    return result
 
 
-def grouped_sort_report(records: DataFrame, out_dir: str | None = None,
-                        n: int = 3) -> DataFrame:
+def grouped_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
+                        single_file: bool = False) -> DataFrame:
     """``partitioned_sort_report`` with each state's place numbered."""
     ordered, numbered = grouped_sort_parts(records, n)
     if out_dir is not None:
-        write_text_report(ordered, out_dir, "sorted", partition_by="bucket")
+        write_sorted_outputs(ordered, out_dir, "bucket", n, single_file)
     return numbered
