@@ -48,9 +48,11 @@ def number_rows(frozen: DataFrame, name: str = "position", group: str | None = N
     """Add 1-based ``name`` along the order of a frozen sorted DataFrame.
 
     With ``group``, numbering restarts for each value of that column, which
-    must lead the sort order (so a group's rows are contiguous).  The result
-    keeps the frozen partitioning and order: the offsets are broadcast, and
-    their size is at most partitions x groups-per-partition rows.
+    must lead the sort order (so a group's rows are contiguous) and take few
+    values, such as the number of an output.  The result keeps the frozen
+    partitioning and order: the offsets are broadcast, one row per
+    (partition, group) present, so at most partitions x groups rows.  For
+    numbering within groups of unbounded count use ``running_sum_within``.
     """
     indexed = _with_partition_index(frozen)
     keys = [_PID] + ([group] if group else [])
