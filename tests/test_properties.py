@@ -258,3 +258,56 @@ def test_approx_median_rank_error(spark, tables_dir):
         assert m in values
         assert sum(v < m for v in values) <= n // 2 + e
         assert sum(v > m for v in values) <= n // 2 + e
+
+
+@pytest.mark.parametrize("tables_dir", TABLES)
+def test_bucket_counts_cover_every_row(spark, tables_dir):
+    from donorlens.operators import aggregates
+    from donorlens.plans import jobs
+
+    df = records(spark, tables_dir)
+    codes = ["CA", "NY", "TX", "SF"]
+    grouped = {r["state_bucket"]: r["count"]
+               for r in aggregates.count_by_state_bucket(df, codes).collect()}
+    observed = {r["state_bucket"]: r["count"]
+                for r in jobs.state_bucket_metrics(df, codes).collect()}
+    assert grouped == observed
+    assert sum(grouped.values()) == df.count()
+
+
+@pytest.mark.parametrize("tables_dir", TABLES)
+def test_city_summaries_roll_up_to_states(spark, tables_dir):
+    from donorlens.operators import aggregates
+
+    df = records(spark, tables_dir)
+    rolled = {r["state"]: r for r in aggregates.merge_averages(
+        aggregates.avg_by_state_city(df), ["state"]).collect()}
+    direct = {r["state"]: r for r in aggregates.avg_by_state(df).collect()}
+    assert set(rolled) == set(direct)
+    for state, row in direct.items():
+        assert rolled[state]["count"] == row["count"]
+        assert math.isclose(rolled[state]["average"], row["average"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("tables_dir", TABLES)
+def test_results_do_not_depend_on_input_partitioning(spark, tables_dir):
+    from donorlens.operators import aggregates
+
+    df = records(spark, tables_dir)
+    shuffled = df.repartition(7, "total").sortWithinPartitions(F.rand(3))
+    for build in (aggregates.sum_by_city, aggregates.state_total_summary,
+                  aggregates.duplicate_id_report, aggregates.distinct_cities_by_state,
+                  lambda d: ordering.top_k_distinct(d, "total"),
+                  lambda d: ordering.partitioned_sort(d).drop("position")):
+        def key(row):
+            return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+        a = sorted((tuple(r) for r in build(df).collect()), key=key)
+        b = sorted((tuple(r) for r in build(shuffled).collect()), key=key)
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            for u, v in zip(x, y):
+                if isinstance(u, float):
+                    assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
+                else:
+                    assert u == v
