@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from donorlens.schema import DONATION_COLUMNS, DONATION_SCHEMA
 
 
-def write_store(records: DataFrame, path: str, compression: str = "snappy") -> None:
-    """Write donation records to a new Parquet store folder.
+def write_store(records: DataFrame, path: str, compression: str = "snappy",
+                format: str = "parquet") -> None:
+    """Write donation records to a new store folder.
 
-    An existing folder is refused.  Records are written as they come: donation
+    ``format`` is ``parquet`` (columnar, the default) or ``sequencefile``
+    (Hadoop key/value pairs of donation id to the record as JSON text).  An
+    existing folder is refused.  Records are written as they come: donation
     ids are not deduplicated.
     """
+    if format == "sequencefile":
+        write_keyed_export(records, path)
+        return
+    if format != "parquet":
+        raise ValueError(f"unknown store format {format!r}")
     (
         records.select(*DONATION_COLUMNS)
         .write.mode("errorifexists")
@@ -22,8 +30,12 @@ def write_store(records: DataFrame, path: str, compression: str = "snappy") -> N
     )
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read a store from a file, folder or glob, with the record schema enforced."""
+    if format == "sequencefile":
+        return records_from_keyed(read_keyed_export(spark, path))
+    if format != "parquet":
+        raise ValueError(f"unknown store format {format!r}")
     return spark.read.schema(DONATION_SCHEMA).parquet(path).select(*DONATION_COLUMNS)
 
 

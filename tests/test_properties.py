@@ -215,6 +215,8 @@ def test_keyed_export_round_trip(spark, tables_dir, scratch):
     assert all(set(v) <= set(DONATION_COLUMNS) for v in values)
     back = store.records_from_keyed(pairs).collect()
     assert row_multiset(back) == row_multiset(df.collect())
+    via_store = store.read_store(spark, path, format="sequencefile").collect()
+    assert row_multiset(via_store) == row_multiset(df.collect())
     assert all(r["key"] == json.loads(r["value"])["donation_id"] for r in pairs.collect())
 
 
