@@ -29,7 +29,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def donation_records(df: DataFrame) -> DataFrame:
-    """Keep the nine record columns, in their canonical order."""
-    return df.select(*DONATION_COLUMNS)
