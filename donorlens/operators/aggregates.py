@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from donorlens.functions.states import state_bucket
+from donorlens.functions.states import NULL_OR_EMPTY, UNKNOWN, state_bucket
 from donorlens.operators.filters import has_state, non_teacher_with_city
 from donorlens.operators.positions import running_sum_within, sorted_and_frozen
 from donorlens.schema import DONATION_COLUMNS
@@ -196,8 +196,6 @@ def observe_state_buckets(df: DataFrame, known_codes: Iterable[str],
     observed DataFrame (with the columns of ``df``), the Observation and the
     metric names.
     """
-    from donorlens.functions.states import NULL_OR_EMPTY, UNKNOWN
-
     codes = sorted(set(known_codes))
     names = codes + [UNKNOWN, NULL_OR_EMPTY]
     observation = Observation(group)
