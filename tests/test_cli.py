@@ -36,3 +36,29 @@ def test_load_then_reports(spark, tmp_path, capsys):
         lines += part.read_text().splitlines()
     assert [line.split("\t")[1].split(",")[0] for line in lines] == ["d04", "d03", "d02", "d01"]
     assert lines[0].startswith("[state:NY, city:Albany, total:57.5]\t")
+
+
+def test_every_command_runs(spark, tmp_path, capsys):
+    from test_legacy_store import RECORDS, legacy_file
+
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "part-1.csv").write_text("\n".join(EDGE_LINES) + "\n")
+    store = str(tmp_path / "store")
+    _run(spark, "load", [str(exports), store])
+    _run(spark, "describe", [store])
+    for command in ["list", "state-average", "state-spread", "top-five", "sort", "sort-runs",
+                    "sort-grouped"]:
+        out = tmp_path / command
+        _run(spark, command, [store, str(out)])
+        assert any(p.stat().st_size > 0 for p in out.rglob("part-*")), command
+    _run(spark, "sample", ["100", store, str(tmp_path / "sample")])
+    sampled = [line for p in (tmp_path / "sample").glob("part-*")
+               for line in p.read_text().splitlines()]
+    assert len(sampled) == 12
+    legacy = tmp_path / "legacy"
+    legacy.mkdir()
+    (legacy / "part-0.seq").write_bytes(legacy_file(RECORDS))
+    _run(spark, "legacy-import", [str(legacy), str(tmp_path / "imported")])
+    assert spark.read.parquet(str(tmp_path / "imported")).count() == len(RECORDS)
+    capsys.readouterr()
