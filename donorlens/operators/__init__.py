@@ -27,6 +27,7 @@ from donorlens.operators.filters import (
     random_sample,
 )
 from donorlens.operators.ordering import (
+    city_ranking_by_state,
     grouped_sort,
     partitioned_sort,
     rank_descending,
@@ -38,6 +39,7 @@ from donorlens.operators.ordering import (
 from donorlens.operators.positions import number_rows, number_rows_within, sorted_and_frozen
 
 __all__ = [
+    "city_ranking_by_state",
     "approx_median_by_state",
     "avg_by_state",
     "avg_by_state_city",

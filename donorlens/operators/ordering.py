@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.hashing import hash_bucket
-from donorlens.operators.filters import has_state
+from donorlens.operators.filters import has_state, non_teacher_with_city
 from donorlens.operators.positions import number_rows, number_rows_within, sorted_and_frozen
 from donorlens.schema import DONATION_COLUMNS
 
@@ -103,6 +103,25 @@ def grouped_sort(df: DataFrame, n: int = 3, partitions: int | None = None) -> Da
     return grouped_sort_parts(df, n, partitions)[1]
 
 
+def city_ranking_by_state(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Non-teacher giving per (state as written, upper-cased city), ranked within
+    each state, largest first: ``[state, position, city, total]``.
+
+    Totals are partial aggregates; the ranking numbers the totals along one
+    range-partitioned sort on (state, total descending, city), so a state
+    with very many cities is spread over many tasks.
+    """
+    totals = (
+        has_state(non_teacher_with_city(df))
+        .groupBy(F.col("donor_state").alias("state"), F.upper("donor_city").alias("city"))
+        .agg(F.sum("total").alias("total"))
+    )
+    order = [F.col("state").asc(), F.col("total").desc(), F.col("city").asc()]
+    frozen = sorted_and_frozen(totals, order, partitions)
+    ranked = number_rows_within(frozen, "state", "position")
+    return ranked.select("state", "position", "city", "total")
+
+
 def top_k_distinct(df: DataFrame, by: str, k: int = 5) -> DataFrame:
     """One record for each of the ``k`` largest distinct values of ``by``, smallest first.
 

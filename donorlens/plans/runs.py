@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.states import listed_codes
 from donorlens.operators import aggregates as agg
-from donorlens.operators import filters
+from donorlens.operators import filters, ordering
 from donorlens.plans import jobs
 from donorlens.schema import DONATION_COLUMNS, read_table
 from donorlens.session import fresh_folder
@@ -289,6 +289,16 @@ def run_distinct_cities_by_state(spark: SparkSession, tables_dir: str) -> DataFr
     return agg.distinct_cities_by_state(_records(spark, tables_dir))
 
 
+def run_city_giving_ranking_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked by non-teacher giving within each state, largest first."""
+    return ordering.city_ranking_by_state(_records(spark, tables_dir))
+
+
+def run_state_bucket_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows per state bucket in each export file."""
+    return csv_lines.state_buckets_by_file(_lines(spark, tables_dir), _codes(spark, tables_dir))
+
+
 # DuckDB statements that state what the jobs above return, over views named
 # after the tables.  DuckDB upper-cases "ß" to "ẞ" where Spark (and the
 # city grouping) use the full mapping "SS", so the statements spell that out.
@@ -469,3 +479,21 @@ FROM donation_records
 WHERE {_STATE_FILTER_SQL} AND donor_city IS NOT NULL AND donor_city <> ''
 GROUP BY donor_state
 """
+
+CITY_GIVING_RANKING_BY_STATE_SQL = f"""
+WITH totals AS (
+  SELECT donor_state AS state, {_CITY_SQL} AS city, CAST(sum(total) AS DECIMAL(28,2)) AS total
+  FROM donation_records
+  WHERE {_NON_TEACHER_WITH_CITY_SQL} AND {_STATE_FILTER_SQL}
+  GROUP BY 1, 2
+)
+SELECT state, row_number() OVER (PARTITION BY state ORDER BY total DESC, city ASC) AS position,
+       city, total
+FROM totals
+"""
+
+STATE_BUCKET_COUNTS_BY_FILE_SQL = f"""
+WITH donation_records AS ({csv_lines.ACCEPTED_ROWS_BY_FILE_SQL})
+SELECT export_file, {_bucket_sql('in_default_list')} AS state_bucket, count(*)::BIGINT AS count
+FROM donation_records GROUP BY 1, 2
+"""

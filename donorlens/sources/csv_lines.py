@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.functions.states import state_bucket
 from donorlens.functions.text import csv_fields, parse_money
 from donorlens.schema import DONATION_COLUMNS
 
@@ -116,6 +117,20 @@ def export_file_audit(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def state_buckets_by_file(lines: DataFrame, known_codes: list[str],
+                          line_col: str = "line") -> DataFrame:
+    """Per export file, accepted rows per validated state bucket.
+
+    Shows which exports carry unknown or empty state codes.
+    """
+    parsed = parse_export_lines(lines.select("export_file", line_col), line_col)
+    return (
+        parsed.where(F.col("accepted"))
+        .groupBy("export_file", state_bucket("donor_state", known_codes).alias("state_bucket"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every rejected line with ``line_id``, ``export_file``, the line and the reason."""
     parsed = parse_export_lines(lines.select("line_id", "export_file", line_col), line_col)
@@ -153,6 +168,13 @@ SELECT f[1] AS donation_id, f[2] AS project_id, f[5] AS donor_city, f[6] AS dono
 FROM parsed WHERE accepted
 """
 
+ACCEPTED_ROWS_BY_FILE_SQL = _DUCKDB_PARSE + """
+SELECT export_file, f[1] AS donation_id, f[2] AS project_id, f[5] AS donor_city,
+       f[6] AS donor_state, f[8] AS donate_by_teacher, f[9] AS donate_timestamp,
+       dollar_amount, support, total
+FROM parsed WHERE accepted
+"""
+
 LOAD_AUDIT_SQL = _DUCKDB_PARSE + """
 SELECT count(*)::BIGINT AS processed, count(*) FILTER (WHERE NOT accepted)::BIGINT AS errors
 FROM parsed
