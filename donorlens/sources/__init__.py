@@ -12,6 +12,7 @@ from donorlens.sources.csv_lines import (
     read_donation_csv,
     read_export_files,
     rejected_lines,
+    state_buckets_by_file,
 )
 from donorlens.sources.kv_text import parse_kv_lines, read_kv_text
 from donorlens.sources.legacy_store import read_legacy_store
@@ -42,6 +43,7 @@ __all__ = [
     "read_legacy_store",
     "read_store",
     "rejected_lines",
+    "state_buckets_by_file",
     "store_profile",
     "write_keyed_export",
     "write_store",
