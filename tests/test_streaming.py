@@ -107,3 +107,41 @@ def test_running_top_five_equals_batch(spark, tmp_path, all_lines):
     assert rows(got, columns) == rows(expected, columns)
     assert [r["dollar_amount"] for r in got.orderBy("position").collect()] == sorted(
         {Decimal(r["dollar_amount"]) for r in expected.collect()})
+
+
+def test_batch_failing_after_its_store_write_is_replayed_once(spark, tmp_path, all_lines,
+                                                              monkeypatch):
+    from pyspark.errors import StreamingQueryException
+    from pyspark.sql import SparkSession
+
+    store_dir, audit_dir = str(tmp_path / "store"), str(tmp_path / "audit")
+    landing = tmp_path / "landing"
+    checkpoint = str(tmp_path / "checkpoint")
+    arrive(landing, ["a.csv", "b.csv", "late.csv"])
+
+    # The first attempt at recording a batch's counts fails, after the batch
+    # already wrote its rows to the store.
+    original = SparkSession.createDataFrame
+    calls = {"n": 0}
+
+    def failing_once(self, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated crash after the store write")
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(SparkSession, "createDataFrame", failing_once)
+    query = es.start_incremental_load(es.export_line_stream(spark, str(landing), 1),
+                                      store_dir, audit_dir, checkpoint)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    monkeypatch.setattr(SparkSession, "createDataFrame", original)
+
+    es.start_incremental_load(es.export_line_stream(spark, str(landing), 1),
+                              store_dir, audit_dir, checkpoint).awaitTermination()
+    loaded = es.read_loaded_store(spark, store_dir)
+    expected = csv_lines.accepted_rows(all_lines)
+    assert rows(loaded, DONATION_COLUMNS) == rows(expected, DONATION_COLUMNS)
+    counts = es.read_load_counts(spark, audit_dir).collect()[0]
+    audit = csv_lines.load_audit(all_lines).collect()[0]
+    assert (counts["processed"], counts["errors"]) == (audit["processed"], audit["errors"])
