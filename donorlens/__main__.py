@@ -14,7 +14,7 @@
     python -m donorlens sort-runs STORE OUT           three sorted runs
     python -m donorlens sort-partitioned STORE OUT    three outputs split by state hash
     python -m donorlens sort-grouped STORE OUT        the same, each state numbered
-    python -m donorlens legacy-import LEGACY STORE    stores of the original converter
+    python -m donorlens legacy-import LEGACY STORE    legacy SequenceFile stores
 
 A STORE is a Parquet store folder written by ``load``.  Output folders must
 not exist.  The session comes from the environment (``spark-submit`` or

@@ -1,6 +1,6 @@
 """Loading raw CSV export lines into typed donation records.
 
-The export format is handled the way the original loader handled it, which is
+The export format is handled the way the legacy loader handled it, which is
 not real CSV: every double quote is deleted, then the line is split on every
 comma with empty fields kept.  A line is accepted when it has at least 12
 fields and fields 9, 10 and 11 are decimal numbers (surrounding spaces

@@ -1,4 +1,4 @@
-"""Reading donation stores written by the original single-process converter.
+"""Reading legacy donation stores: SequenceFiles of a single-process converter.
 
 That converter wrote uncompressed Hadoop SequenceFiles.  Each record's key is
 the donation id as Hadoop Text; its value is the record written field by

@@ -2,7 +2,7 @@
 
 The records are made up for the test, with odd text (non-ASCII, a character
 outside the Basic Multilingual Plane, a NUL) and sync markers every few
-records, the way the original converter's writer placed them.
+records, the way the legacy converter's writer placed them.
 """
 
 from __future__ import annotations
