@@ -47,12 +47,12 @@ def total_order_sort(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return ranked.select("position", *DONATION_COLUMNS)
 
 
-def _sorted_outputs(df: DataFrame, output: Column, name: str,
+def _sorted_outputs(df: DataFrame, output: Column, name: str, n_outputs: int,
                     partitions: int | None) -> DataFrame:
     labelled = has_state(df).select(output.alias(name), *DONATION_COLUMNS)
     order = [F.col(name).asc()] + state_city_total_order()
     frozen = sorted_and_frozen(labelled, order, partitions)
-    return number_rows(frozen, "position", group=name)
+    return number_rows(frozen, "position", group=name, groups=n_outputs)
 
 
 def sorted_runs(df: DataFrame, n: int = 3, partitions: int | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def sorted_runs(df: DataFrame, n: int = 3, partitions: int | None = None) -> Dat
     a state may span runs.  ``position`` is the place within the run.
     """
     run = F.pmod(F.xxhash64(*DONATION_COLUMNS), F.lit(n)).cast("int")
-    out = _sorted_outputs(df, run, "run", partitions)
+    out = _sorted_outputs(df, run, "run", n, partitions)
     return out.select("run", "position", *DONATION_COLUMNS)
 
 
@@ -74,7 +74,7 @@ def partitioned_sort(df: DataFrame, n: int = 3, partitions: int | None = None) -
     The outputs are cut from one range-partitioned sort on (bucket, K), so a
     bucket holding a very large state is still sorted by many tasks.
     """
-    out = _sorted_outputs(df, hash_bucket("donor_state", n), "bucket", partitions)
+    out = _sorted_outputs(df, hash_bucket("donor_state", n), "bucket", n, partitions)
     return out.select("bucket", "position", *DONATION_COLUMNS)
 
 
@@ -88,7 +88,7 @@ def grouped_sort_parts(df: DataFrame, n: int = 3,
     counts along the frozen output order.  ``CA`` and ``Ca`` may share a
     bucket and interleave, so a state's rows need not be contiguous.
     """
-    ordered = _sorted_outputs(df, hash_bucket("donor_state", n), "bucket", partitions)
+    ordered = _sorted_outputs(df, hash_bucket("donor_state", n), "bucket", n, partitions)
     numbered = number_rows_within(ordered, "donor_state", "state_position")
     out_cols = ["bucket", "position", *DONATION_COLUMNS]
     return (

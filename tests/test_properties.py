@@ -313,3 +313,18 @@ def test_results_do_not_depend_on_input_partitioning(spark, tables_dir):
                     assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
                 else:
                     assert u == v
+
+
+def test_numbering_beyond_the_broadcast_bound(spark, monkeypatch):
+    from donorlens.operators import positions
+
+    df = spark.range(2000).select((F.col("id") % 3).cast("int").alias("g"),
+                                  (F.col("id") * 7 % 1000).alias("v"))
+    frozen = positions.sorted_and_frozen(df, [F.col("g"), F.col("v")])
+    expected = positions.number_rows(frozen, "p", group="g", groups=3).collect()
+    monkeypatch.setattr(positions, "MAX_BROADCAST_OFFSETS", 0)
+    shuffled = positions.number_rows(frozen, "p", group="g", groups=3)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, expected))
+    for g in range(3):
+        got = [r["p"] for r in shuffled.where(F.col("g") == g).orderBy("p").collect()]
+        assert got == list(range(1, len(got) + 1))
