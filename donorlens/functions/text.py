@@ -9,8 +9,9 @@ from donorlens.schema import MONEY
 
 # A plain or exponent-form decimal number: optional sign, digits with an
 # optional point, optional exponent.  Anything else (empty, "$5", "NaN",
-# "1,5") is not a number.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# "1,5") is not a number.  \A and \z anchor the whole text, so not even a
+# trailing line break passes.
+DECIMAL_NUMBER_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ NUMBER_TEXT = st.one_of(
     st.decimals(min_value=-10**9, max_value=10**9, places=4, allow_nan=False).map(str),
     st.from_regex(r"\A *[+-]?[0-9]{0,6}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})? *\Z"),
     st.sampled_from(["", " ", "$5", "NaN", "Infinity", "1,5", "--1", "1e", ".", "+", "0x1F",
-                     "\t5", "5\t", "1.2.3", "1e5.5"]),
+                     "\t5", "5\t", "1.2.3", "1e5.5", "5\n", "\n5", "5\r"]),
 )
 
 
