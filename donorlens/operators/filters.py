@@ -40,12 +40,17 @@ def sample_fraction(percent: float) -> float:
     return min(1.0, max(0.0, float(percent) / 100.0))
 
 
-def random_sample(df: DataFrame, percent: float, seed: int | None = None) -> DataFrame:
+def random_sample(df: DataFrame, percent: float, seed: int | str | None = None,
+                  key: str | None = None) -> DataFrame:
     """Keep each row independently with probability ``percent / 100``.
 
     A Bernoulli sample inside each scan task: no shuffle, and repeated rows
-    are kept or dropped one by one.  Without ``seed`` runs differ.
+    are kept or dropped one by one.  Without ``seed`` runs differ.  With
+    ``key``, the sample is the repeatable keyed sample of that column
+    instead (see ``keyed_sample``), drawn with ``seed`` as text.
     """
+    if key is not None:
+        return keyed_sample(df, percent, "" if seed is None else str(seed), key)
     q = sample_fraction(percent)
     if q <= 0.0:
         return df.limit(0)

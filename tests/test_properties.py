@@ -203,6 +203,8 @@ def test_keyed_sample_keeps_whole_ids(spark, tables_dir):
     assert len(kept) == sum(1 for r in all_rows if r["donation_id"] in kept_ids)
     assert filters.keyed_sample(df, 0, "seed").count() == 0
     assert filters.keyed_sample(df, 100, "seed").count() == len(all_rows)
+    via_random = filters.random_sample(df, 20.0, seed="seed", key="donation_id").collect()
+    assert row_multiset(via_random) == row_multiset(kept)
 
 
 @pytest.mark.parametrize("tables_dir", TABLES)
