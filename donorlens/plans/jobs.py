@@ -8,6 +8,7 @@ writing, the returned DataFrame reads that frozen copy, so no work repeats.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +36,8 @@ from donorlens.sources.kv_text import parse_kv_lines
 from donorlens.sources.reports import write_text_report
 from donorlens.sources.store import read_store, write_store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadCounts:
@@ -62,7 +65,9 @@ def load_csv_lines(lines: DataFrame, store_dir: str, line_col: str = "line") ->
     )
     write_store(observed.where(F.col("accepted")), store_dir)
     metrics = observation.get
-    return LoadCounts(int(metrics["processed"]), int(metrics["errors"]))
+    counts = LoadCounts(int(metrics["processed"]), int(metrics["errors"]))
+    log.info("loaded %s: %d lines processed, %d errors", store_dir, counts.processed, counts.errors)
+    return counts
 
 
 def load_with_state_counters(lines: DataFrame, known_codes: list[str], store_dir: str,
@@ -87,6 +92,8 @@ def load_with_state_counters(lines: DataFrame, known_codes: list[str], store_dir
     bucket_metrics = buckets.get
     counts = {name: int(bucket_metrics[name]) for name in names if bucket_metrics[name]}
     result = LoadCounts(int(line_metrics["processed"]), int(line_metrics["errors"]), counts)
+    log.info("loaded %s: %d lines processed, %d errors, state buckets %s",
+             store_dir, result.processed, result.errors, counts)
     spark = lines.sparkSession
     rows = sorted(counts.items())
     return result, spark.createDataFrame(rows, "state_bucket string, count bigint")
