@@ -119,13 +119,21 @@ def read_load_counts(spark: SparkSession, audit_dir: str) -> DataFrame:
 
 def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
                             result_dir: str, checkpoint_dir: str, available_now: bool = True,
-                            interval: str | None = None) -> StreamingQuery:
+                            interval: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``aggregate(accepted records)`` current as files arrive.
 
     The aggregate is a stateful streaming aggregation whose state is kept in
     the checkpoint folder; after each micro-batch the complete result
     replaces ``result_dir``.  ``aggregate`` must be a grouped aggregation,
     such as ``sum_by_city`` or ``avg_by_state``.
+
+    ``state_partitions`` sets how many partitions hold the state when the
+    query first starts with a new checkpoint (the session's shuffle
+    partition count otherwise); Spark keeps that number in the checkpoint
+    for every restart.  Size it to the number of groups: a few thousand
+    cities need few partitions, hundreds of millions need many.  The
+    session setting is changed only while the query starts.
     """
     result = aggregate(accepted_stream(lines))
 
@@ -133,7 +141,15 @@ def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], D
         batch.write.mode("overwrite").parquet(result_dir)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint_dir, available_now, interval)
+    if state_partitions is None:
+        return _start(writer, checkpoint_dir, available_now, interval)
+    conf = lines.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start(writer, checkpoint_dir, available_now, interval)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:

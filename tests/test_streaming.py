@@ -89,7 +89,9 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, tmp_path, all_l
 def test_running_aggregates_equal_batch(spark, tmp_path, all_lines, aggregate, columns):
     result_dir = str(tmp_path / "result")
     run_legs(spark, tmp_path,
-             lambda lines, ckpt: es.start_running_aggregate(lines, aggregate, result_dir, ckpt))
+             lambda lines, ckpt: es.start_running_aggregate(lines, aggregate, result_dir, ckpt,
+                                                            state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     got = spark.read.parquet(result_dir)
     expected = aggregate(csv_lines.accepted_rows(all_lines))
     assert rows(got, columns) == rows(expected, columns)
