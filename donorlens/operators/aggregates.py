@@ -3,8 +3,8 @@
 Sums, counts, means and standard deviations are declarative aggregates: each
 task folds its rows before the shuffle, so a city or state holding a large
 share of the rows costs one partial row per task.  The exact median first
-counts rows per (state, total) and then walks the ordered distinct totals,
-so what meets in one place is a state's distinct totals, never its rows.
+counts rows per (state, total) and then numbers the distinct pairs along a
+range-partitioned sort, so no task holds a whole state.
 """
 
 from __future__ import annotations
