@@ -4,8 +4,10 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 Here the rows are range-partitioned and sorted by Spark, the sorted result is
 checkpointed so that partition contents are fixed, and each row's position is
 its partition's offset plus its index within the partition.  Only one row per
-partition (and group) travels to build the offsets, so the offset table is
-bounded by the partition count, not by the data.
+(partition, group) travels to build the offsets, so the offset table grows
+with the partition count and the groups present, not with the rows.
+Numbering within groups (``running_sum_within``) adds a running count inside
+each (partition, group), a window whose size is bounded by one partition.
 """
 
 from __future__ import annotations
