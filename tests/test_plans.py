@@ -54,6 +54,10 @@ def test_median_never_windows_over_a_whole_state(records):
     lambda r: aggregates.approx_median_by_state(r),
     lambda r: filters.keyed_sample(r, 5, "s"),
     lambda r: ordering.top_k_distinct(r, "dollar_amount"),
+    lambda r: aggregates.distinct_cities_by_state(r),
+    lambda r: aggregates.project_giving_summary(r),
+    lambda r: ordering.city_ranking_by_state(r),
+    lambda r: ordering.grouped_sort(r),
 ])
 def test_no_python_and_no_unbounded_single_partition(records, build):
     plan = plan_text(build(records))
