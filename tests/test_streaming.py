@@ -147,3 +147,21 @@ def test_batch_failing_after_its_store_write_is_replayed_once(spark, tmp_path, a
     counts = es.read_load_counts(spark, audit_dir).collect()[0]
     audit = csv_lines.load_audit(all_lines).collect()[0]
     assert (counts["processed"], counts["errors"]) == (audit["processed"], audit["errors"])
+
+
+def test_continuous_trigger_loads_files_as_they_come(spark, tmp_path, all_lines):
+    store_dir, audit_dir = str(tmp_path / "store"), str(tmp_path / "audit")
+    landing = tmp_path / "landing"
+    arrive(landing, ["a.csv"])
+    query = es.start_incremental_load(es.export_line_stream(spark, str(landing), 1), store_dir,
+                                      audit_dir, str(tmp_path / "checkpoint"),
+                                      available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(landing, ["b.csv", "late.csv"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    loaded = es.read_loaded_store(spark, store_dir)
+    expected = csv_lines.accepted_rows(all_lines)
+    assert rows(loaded, DONATION_COLUMNS) == rows(expected, DONATION_COLUMNS)
