@@ -34,12 +34,21 @@ def decimal_text(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_NUMBER_PATTERN), trimmed)
 
 
+# A number whose digits are all zeros, whatever its exponent.
+ZERO_NUMBER_PATTERN = r"\A[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
+
+
 def parse_money(text: Column | str) -> Column:
     """Read a decimal number as money, rounded half-up to cents; null if not a number.
 
-    A number too large for decimal(18,2) is also null.
+    A number too large for decimal(18,2) is also null.  Zero is read as zero
+    whatever its exponent: Spark's decimal cast gives up on forms such as
+    ``0E40``.
     """
-    return decimal_text(text).try_cast(MONEY)
+    number = decimal_text(text)
+    return F.when(number.rlike(ZERO_NUMBER_PATTERN), F.lit(0).cast(MONEY)).otherwise(
+        number.try_cast(MONEY)
+    )
 
 
 def java_double_text(amount: Column | str) -> Column:

@@ -18,7 +18,8 @@ NUMBER_TEXT = st.one_of(
     st.decimals(min_value=-10**9, max_value=10**9, places=4, allow_nan=False).map(str),
     st.from_regex(r"\A *[+-]?[0-9]{0,6}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})? *\Z"),
     st.sampled_from(["", " ", "$5", "NaN", "Infinity", "1,5", "--1", "1e", ".", "+", "0x1F",
-                     "\t5", "5\t", "1.2.3", "1e5.5", "5\n", "\n5", "5\r"]),
+                     "\t5", "5\t", "1.2.3", "1e5.5", "5\n", "\n5", "5\r", "0E40", "-0.0e99",
+                     "12E14", "12E15", "1234E-40"]),
 )
 
 
@@ -81,3 +82,11 @@ def test_merging_any_split_gives_the_same_mean(spark, partials, parts):
     for state, (average, count) in whole.items():
         assert merged[state][1] == count
         assert math.isclose(merged[state][0], average, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_parse_money_fixed_forms(spark):
+    texts = ["0E40", "-0.0e99", ".0E50", "12E14", "12E15", "1234E-40", "2e2", " 0 ", "1.005",
+             "-0.005", "9999999999999999.99", "9999999999999999.995", "NaN", "", "$5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["m"] for r in df.select(parse_money("t").alias("m")).collect()]
+    assert got == [expected_money(t) for t in texts]
