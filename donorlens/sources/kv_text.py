@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.functions.text import ZERO_NUMBER_PATTERN
 from donorlens.schema import MONEY
 
 
@@ -19,7 +20,9 @@ def parse_kv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parts = F.split(F.col(line_col), "\t", 2)
     rest = F.get(parts, 1)
-    amount = rest.try_cast(MONEY)
+    amount = F.when(F.trim(rest).rlike(ZERO_NUMBER_PATTERN), F.lit(0).cast(MONEY)).otherwise(
+        rest.try_cast(MONEY)
+    )
     checked = (
         F.when(F.size(parts) < 2, F.raise_error(F.concat(F.lit("no tab in line: "), F.col(line_col))))
         .when(amount.isNull(), F.raise_error(F.concat(F.lit("not a number: "), rest)))

@@ -150,6 +150,14 @@ def test_kv_parse_rejects_bad_lines(spark):
             kv_text.parse_kv_lines(df).collect()
 
 
+def test_kv_parse_reads_number_forms(spark):
+    df = spark.createDataFrame([("A\t1.2345678E7",), ("B\t-0.5",), ("\t0.0",), ("C\t0E40",),
+                                ("D\t1020.675",)], "line string")
+    got = [(r["key"], r["amount"]) for r in kv_text.parse_kv_lines(df).collect()]
+    assert got == [("A", Decimal("12345678.00")), ("B", Decimal("-0.50")), ("", Decimal("0.00")),
+                   ("C", Decimal("0.00")), ("D", Decimal("1020.68"))]
+
+
 def test_kv_parse_orders_numbers_not_text(spark):
     from donorlens.plans import jobs
 
