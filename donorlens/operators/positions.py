@@ -21,23 +21,29 @@ from donorlens.session import checkpoint_root
 
 _PID = "_pos_pid"
 _LOCAL = "_pos_local"
+_ROW = "_pos_row"
 
 
 def sorted_and_frozen(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Globally sort ``df`` and checkpoint it.
 
-    The range partitioner samples the data, so two evaluations of one sort
-    may cut partitions differently; the checkpoint makes the partitioning
-    and the row order inside each partition fixed and reusable.  It is
-    written to the session's shared checkpoint folder, so it also survives
-    the loss of executors.
+    A row id is the last sort key, so rows equal in ``order`` (even a third
+    of all rows being copies of one row) still split across range
+    partitions; it only breaks ties, which every caller leaves open.  The
+    range partitioner samples the data, so two evaluations of one sort may
+    cut partitions differently; the checkpoint makes the partitioning and
+    the row order inside each partition fixed and reusable.  It is written
+    to the session's shared checkpoint folder, so it also survives the loss
+    of executors.
     """
     checkpoint_root(df.sparkSession)
+    with_id = df.withColumn(_ROW, F.monotonically_increasing_id())
+    keys = [*order, F.col(_ROW).asc()]
     if partitions:
-        ordered = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+        ordered = with_id.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     else:
-        ordered = df.orderBy(*order)
-    return ordered.checkpoint(eager=True)
+        ordered = with_id.orderBy(*keys)
+    return ordered.checkpoint(eager=True).drop(_ROW)
 
 
 def _with_partition_index(frozen: DataFrame) -> DataFrame:

@@ -63,3 +63,21 @@ def test_state_numbering_exact_under_skew(skewed):
         assert [r["state_position"] for r in rows] == list(range(1, len(rows) + 1))
         keys = [(r["donor_city"].lower(), -r["total"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_copies_of_one_row_split_across_sort_partitions(spark):
+    # made-up rows: a third of them are copies of one record
+    copy = ("dup", "p", "Lake Oriana", "CA", "f", "", Decimal("25.00"), Decimal(0), Decimal("25.00"))
+    rows = [copy] * 6000 + [
+        (f"id{i}", "p", f"City {i % 50}", "NY", "f", "", Decimal(i % 300), Decimal(0), Decimal(i % 300))
+        for i in range(12000)
+    ]
+    df = spark.createDataFrame(rows, DONATION_SCHEMA).repartition(8)
+    frozen = sorted_and_frozen(df, ordering.state_city_total_order(), partitions=8)
+    sizes = [r["n"] for r in frozen.groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 0.3 * len(rows)
+    out = ordering.total_order_sort(df).orderBy("position").collect()
+    assert [r["position"] for r in out] == list(range(1, len(rows) + 1))
+    assert sum(1 for r in out if r["donation_id"] == "dup") == 6000
