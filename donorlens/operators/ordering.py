@@ -59,10 +59,14 @@ def sorted_runs(df: DataFrame, n: int = 3, partitions: int | None = None) -> Dat
     """Split records with a state into ``n`` runs, each sorted by K.
 
     Which run a record joins is left open, so rows are spread by a hash of
-    the whole record: runs come out even in size whatever the key skew, and
-    a state may span runs.  ``position`` is the place within the run.
+    the whole record and its row id: runs come out even in size whatever
+    the key skew, even when many rows are copies of one record, and a state
+    may span runs.  The assignment is frozen with the sort, so it is the
+    same for every read of the result.  ``position`` is the place within
+    the run.
     """
-    run = F.pmod(F.xxhash64(*DONATION_COLUMNS), F.lit(n)).cast("int")
+    run = F.pmod(F.xxhash64(*DONATION_COLUMNS, F.monotonically_increasing_id()),
+                 F.lit(n)).cast("int")
     out = _sorted_outputs(df, run, "run", n, partitions)
     return out.select("run", "position", *DONATION_COLUMNS)
 
