@@ -125,8 +125,13 @@ def _decode_value(value: bytes) -> tuple:
     return (*texts, *money)
 
 
-def decode_range(handle, size: int, start: int, end: int) -> list[tuple]:
-    """Records owned by the byte range [start, end) of one SequenceFile."""
+def decode_range(handle, size: int, start: int, end: int,
+                 decode_record=None) -> list[tuple]:
+    """Records owned by the byte range [start, end) of one SequenceFile.
+
+    ``decode_record(key_bytes, value_bytes)`` turns one serialized record
+    into a row; by default the value is read as a donation record.
+    """
     reader = _Reader(handle, size)
     first_record, sync = reader.header()
     if start == 0:
@@ -146,7 +151,8 @@ def decode_range(handle, size: int, start: int, end: int) -> list[tuple]:
             continue
         record = reader.read_at(pos + 4, 4 + length)
         (key_length,) = struct.unpack_from(">i", record, 0)
-        rows.append(_decode_value(record[4 + key_length:4 + length]))
+        key, value = record[4:4 + key_length], record[4 + key_length:4 + length]
+        rows.append(decode_record(key, value) if decode_record else _decode_value(value))
         pos += 8 + length
     return rows
 

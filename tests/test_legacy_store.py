@@ -94,3 +94,29 @@ def test_read_legacy_store_folder(spark, tmp_path, split_bytes):
     got = sorted(tuple(r) for r in df.collect())
     assert got == expected_rows()
     assert os.path.exists(folder / "part-0.seq")
+
+
+def _hadoop_text(raw: bytes) -> str:
+    """Hadoop Text serialization: a variable-length size, then UTF-8 bytes."""
+    from donorlens.sources.legacy_store import _vint
+
+    size, pos = _vint(raw, 0)
+    return raw[pos:pos + size].decode("utf-8")
+
+
+def test_container_framing_matches_hadoops_writer(spark, tmp_path):
+    # made-up key/value pairs, long enough that the writer places sync markers
+    pairs = [(f"key-{i:05d}", "v" * (i % 97) + f"-{i}") for i in range(3000)]
+    path = str(tmp_path / "hadoop")
+    spark.sparkContext.parallelize(pairs, 3).saveAsSequenceFile(path)
+    files = sorted((tmp_path / "hadoop").glob("part-*"))
+    assert files
+    for split in (37, 512, 4096, 1 << 20):
+        got = []
+        for f in files:
+            size = f.stat().st_size
+            with open(f, "rb") as handle:
+                for start in range(0, size, split):
+                    got += decode_range(handle, size, start, min(start + split, size),
+                                        lambda k, v: (_hadoop_text(k), _hadoop_text(v)))
+        assert sorted(got) == sorted(pairs), split
