@@ -120,3 +120,12 @@ def test_container_framing_matches_hadoops_writer(spark, tmp_path):
                     got += decode_range(handle, size, start, min(start + split, size),
                                         lambda k, v: (_hadoop_text(k), _hadoop_text(v)))
         assert sorted(got) == sorted(pairs), split
+
+
+def test_compressed_files_are_refused(spark, tmp_path):
+    path = str(tmp_path / "compressed")
+    spark.sparkContext.parallelize([("k", "v")] * 10, 1).saveAsSequenceFile(
+        path, compressionCodecClass="org.apache.hadoop.io.compress.DefaultCodec")
+    part = sorted((tmp_path / "compressed").glob("part-*"))[0]
+    with open(part, "rb") as handle, pytest.raises(ValueError, match="compressed"):
+        decode_range(handle, part.stat().st_size, 0, part.stat().st_size)
