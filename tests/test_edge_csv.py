@@ -197,3 +197,23 @@ def test_single_file_sorted_outputs(records, tmp_path):
     assert ids == [["d05", "d06", "d07", "d12", "d11"], ["d08", "d09"],
                    ["d04", "d03", "d02", "d01"]]
     assert [f.name[:10] for f in files] == ["part-00000", "part-00001", "part-00002"]
+
+
+def test_report_layouts(records):
+    from donorlens.sources.reports import report_lines
+
+    def lines(df, layout):
+        return sorted(r["value"] for r in report_lines(df, layout).collect())
+
+    sums = aggregates.sum_by_city(records)
+    assert "ALBANY\t257.50" in lines(sums, "sum")
+    assert "257.50\tALBANY" in lines(sums, "ranked")
+    averages = aggregates.avg_by_state(records)
+    assert "SD\taverage:34.5,count:1" in lines(averages, "average")
+    spread = aggregates.median_stddev_by_state(records)
+    assert "DC\tmedian:41.0,stdDev:0.0" in lines(spread, "spread")
+    counts = aggregates.count_by_state_bucket(records, DEFAULT_CODES)
+    assert "unknown\t3" in lines(counts, "counts")
+    sorted_lines = lines(records.where("donation_id = 'd04'"), "sorted")
+    assert sorted_lines == [
+        "[state:NY, city:Albany, total:57.5]\td04,[p2,Albany,NY,T,2018-01-04 10:00:00,50.0,7.5,57.5]"]
