@@ -338,3 +338,15 @@ def test_numbering_beyond_the_broadcast_bound(spark, monkeypatch):
     for g in range(3):
         got = [r["p"] for r in shuffled.where(F.col("g") == g).orderBy("p").collect()]
         assert got == list(range(1, len(got) + 1))
+
+
+def test_exports_refuse_an_existing_folder(spark, scratch):
+    df = spark.createDataFrame([("d1", "p", "c", "CA", "f", "", Decimal("1.00"), Decimal("0.00"),
+                                 Decimal("1.00"))], store.DONATION_SCHEMA)
+    for fmt in ("parquet", "sequencefile"):
+        path = str(scratch / fmt)
+        store.write_store(df, path, format=fmt)
+        with pytest.raises(Exception):
+            store.write_store(df, path, format=fmt)
+        assert row_multiset(store.read_store(spark, path, format=fmt).collect()) == row_multiset(
+            df.collect())
