@@ -78,7 +78,10 @@ def test_csv_parse_is_one_codegen_stage(spark):
     plan = plan_text(csv_lines.rejected_lines(lines))
     assert "Exchange" not in plan
     assert not any(name in plan for name in PYTHON_EXECS)
-    assert plan.count("split(translate(") >= 1
+    # the parse is passed through a generator, so the filter on `accepted`
+    # does not split each line again
+    assert "Generate inline" in plan
+    assert not any("Filter" in line and "split(" in line for line in plan.splitlines())
 
 
 def test_global_sort_uses_range_partitioning(spark):
