@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from donorlens.llm.common import read_documents, window_hashes, word_hashes
 from donorlens.llm.exchange import PACKED, all_repeated, later_documents, packed_blocks, range_count, reported_places
@@ -27,7 +28,7 @@ WINDOW = 13
 COVERS = {1: [0], 3: [0, 1], 7: [0, 1, 3], 13: [0, 1, 3, 9], 21: [0, 1, 4, 14, 16], 31: [0, 1, 3, 8, 12, 18]}
 NO_ID = (1 << 63) - 1
 
-RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
+COUNTS = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
 
 def cover_for(window: int) -> tuple[int, int]:
@@ -87,25 +88,19 @@ def later_windows(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return reported_places(docs.join(places, "doc_id").mapInArrow(pack, PACKED), later_documents)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = False) -> DataFrame:
-    """Cut every word that lies in a window of ``window`` words which also starts in a
-    document with a smaller id.
-
-    Returns one row per document row: counts, the SHA-256 of the kept words
-    joined by spaces and, if asked for, the kept text.  There, untouched
-    documents keep their text as it was, and others keep the white space after
-    each kept word.  A null or empty text has no words.  Rows without an id
-    count as last; rows of one id never cut each other.  Windows are judged
-    on the input by 64-bit fingerprints.  No rows give no rows.
-    """
+def _cut(docs: DataFrame, window: int, with_rows: bool) -> DataFrame:
+    """Counts and checksum per document row; with ``with_rows`` also the kept text
+    and the row's other columns as ``row``."""
     if window < 1:
         raise ValueError("window must be at least 1")
     keyed = _keyed(docs)
     removed = later_windows(keyed, repeated_runs(keyed, window), window)
     starts = removed.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    others = F.struct(*[c for c in docs.columns if c != "text"]) if with_rows else F.lit(None).cast("int")
+    whole = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", others.alias("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
+        names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text", "row"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         for batch in batches:
             rows = []
@@ -119,18 +114,40 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
                     edges = np.bincount(at, minlength=n + 1) - np.bincount(at + window, minlength=n + 1)
                     keep = np.cumsum(edges)[:n] == 0
                     gone = n - int(keep.sum())
-                    if with_text:
-                        kept_text = _kept(text, keep) if gone else original.as_py()
                     words = compress(words, keep.tolist())
-                elif with_text:
-                    kept_text = original.as_py()
+                if with_rows:
+                    kept_text = _kept(text, keep) if gone else original.as_py()
                 digest = hashlib.sha256(b" ".join(words)).hexdigest()
                 rows.append((None if doc_id == NO_ID else doc_id, n, gone, digest, kept_text))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                yield pa.RecordBatch.from_arrays([*columns, batch["row"]], names=names)
+
+    schema = StructType.fromDDL(COUNTS).add("row", whole.schema["row"].dataType)
+    return whole.join(starts, "doc_id", "left").select("doc_id", "text", "row", "places").mapInArrow(cut, schema)
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Count the words that lie in a window of ``window`` words which also starts in a
+    document with a smaller id, and give the SHA-256 of the words that are left,
+    joined by spaces; one row per document row.
 
-    return keyed.join(starts, "doc_id", "left").mapInArrow(cut, RESULT)
+    A null or empty text has no words.  Rows without an id count as last.
+    Rows of one id are judged as one document: they never cut each other, and
+    what is cut from one is cut at the same places of the others.  Windows
+    are judged on the input, by 64-bit fingerprints.  No rows give no rows.
+    """
+    return _cut(docs, window, with_rows=False).drop("kept_text", "row")
+
+
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without those words in ``text``, all other columns unchanged.
+
+    Kept words keep the white space that follows them.  Documents of which no
+    word is left are dropped, unless they had none before.
+    """
+    left = _cut(docs, window, with_rows=True).where("n_removed = 0 or n_removed < n_words")
+    return left.select(*[F.col("kept_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _kept(text: bytes, keep: np.ndarray) -> str:
@@ -144,4 +161,4 @@ def _kept(text: bytes, keep: np.ndarray) -> str:
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without passages of 13 words or more that an earlier document holds."""
-    return remove_repeats(read_documents(spark, tables_dir)).drop("kept_text")
+    return remove_repeats(read_documents(spark, tables_dir))
