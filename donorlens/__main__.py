@@ -15,10 +15,7 @@
     python -m donorlens sort-partitioned STORE OUT    three outputs split by state hash
     python -m donorlens sort-grouped STORE OUT        the same, each state numbered
 
-The three split sorts write one folder of ordered part files per output;
-with ``--single-file`` after OUT they write one file per output instead
-(each through one writer, for small stores).
-    python -m donorlens legacy-import LEGACY STORE    legacy SequenceFile stores
+The three split sorts write one folder of ordered part files per output.
 
 A STORE is a Parquet store folder written by ``load``.  Output folders must
 not exist.  The session comes from the environment (``spark-submit`` or
@@ -36,14 +33,11 @@ from pyspark.sql import SparkSession
 def _run(spark: SparkSession, command: str, args: list[str]) -> None:
     from donorlens.functions.states import DEFAULT_STATE_CODES
     from donorlens.plans import jobs
-    from donorlens.sources import csv_lines, legacy_store, reports, store
+    from donorlens.sources import csv_lines, reports, store
 
     def records(path: str):
         return store.read_store(spark, path)
 
-    single_file = "--single-file" in args
-    args = [a for a in args if a != "--single-file"]
-
     if command == "load":
         counts = jobs.load_csv_lines(csv_lines.read_export_files(spark, args[0]), args[1])
         print(f"Number of lines processed:{counts.processed}")
@@ -72,13 +66,11 @@ def _run(spark: SparkSession, command: str, args: list[str]) -> None:
     elif command == "sort":
         jobs.sorted_report(records(args[0]), args[1])
     elif command == "sort-runs":
-        jobs.sorted_runs_report(records(args[0]), args[1], single_file=single_file)
+        jobs.sorted_runs_report(records(args[0]), args[1])
     elif command == "sort-partitioned":
-        jobs.partitioned_sort_report(records(args[0]), args[1], single_file=single_file)
+        jobs.partitioned_sort_report(records(args[0]), args[1])
     elif command == "sort-grouped":
-        jobs.grouped_sort_report(records(args[0]), args[1], single_file=single_file)
-    elif command == "legacy-import":
-        store.write_store(legacy_store.read_legacy_store(spark, args[0]), args[1])
+        jobs.grouped_sort_report(records(args[0]), args[1])
     else:
         raise SystemExit(f"unknown command {command!r}\n{__doc__}")
 

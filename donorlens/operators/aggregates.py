@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from donorlens.functions.states import NULL_OR_EMPTY, UNKNOWN, state_bucket
-from donorlens.operators.filters import has_state, non_teacher_with_city
+from donorlens.operators.filters import has_state, non_teacher_with_city, project_measure
 from donorlens.operators.positions import running_sum_within, sorted_and_frozen
 from donorlens.schema import DONATION_COLUMNS
 
@@ -31,8 +31,8 @@ def sum_by_city(df: DataFrame) -> DataFrame:
     Cities with one name in different states merge; every row counts.
     """
     return (
-        non_teacher_with_city(df)
-        .groupBy(upper_city().alias("city"))
+        project_measure(non_teacher_with_city(df), {"city": upper_city()})
+        .groupBy("city")
         .agg(F.sum("total").alias("total"))
     )
 
@@ -44,8 +44,8 @@ def _mean(total: str = "total") -> Column:
 def avg_by_state(df: DataFrame) -> DataFrame:
     """Mean total and row count per state as written: ``[state, average, count]``."""
     return (
-        has_state(df)
-        .groupBy(F.col("donor_state").alias("state"))
+        project_measure(has_state(df), {"state": "donor_state"})
+        .groupBy("state")
         .agg(_mean(), F.count(F.lit(1)).alias("count"))
     )
 

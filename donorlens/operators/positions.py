@@ -52,22 +52,15 @@ def _with_partition_index(frozen: DataFrame) -> DataFrame:
     return frozen.select("*", pid.alias(_PID), local.alias(_LOCAL))
 
 
-# Largest offset table that is broadcast (rows of four longs, about 64 MB).
-MAX_BROADCAST_OFFSETS = 2_000_000
-
-
-def number_rows(frozen: DataFrame, name: str = "position", group: str | None = None,
-                groups: int = 1) -> DataFrame:
+def number_rows(frozen: DataFrame, name: str = "position", group: str | None = None) -> DataFrame:
     """Add 1-based ``name`` along the order of a frozen sorted DataFrame.
 
     With ``group``, numbering restarts for each value of that column, which
-    must lead the sort order (so a group's rows are contiguous) and take at
-    most ``groups`` values, such as the number of an output.  The offset
-    table has one row per (partition, group) present, so at most
-    partitions x groups rows; that bound is checked before it is broadcast,
-    which keeps the frozen partitioning and order.  Beyond the bound the
-    offsets are joined by a shuffle and the rows are sorted back into order
-    inside each group.  For numbering within groups of unbounded count use
+    must lead the sort order (so a group's rows are contiguous) and take few
+    values, such as the number of an output.  As groups follow one another
+    along the partitions, the offset table has fewer than partitions +
+    groups rows.  It is broadcast, which keeps the frozen partitioning and
+    order.  For numbering within groups of unbounded count use
     ``running_sum_within``.
     """
     indexed = _with_partition_index(frozen)
@@ -84,15 +77,7 @@ def number_rows(frozen: DataFrame, name: str = "position", group: str | None = N
         ),
     )
     position = (F.col("_offset") + F.col(_LOCAL) - F.col("_first") + 1).alias(name)
-    bound = frozen.rdd.getNumPartitions() * max(1, groups)
-    if bound <= MAX_BROADCAST_OFFSETS:
-        joined = indexed.join(F.broadcast(offsets), keys, "inner")
-        return joined.select(*frozen.columns, position)
-    joined = indexed.join(offsets, keys, "inner")
-    order = ([F.col(group)] if group else []) + [F.col(name)]
-    return joined.select(*frozen.columns, position).repartitionByRange(*order).sortWithinPartitions(
-        *order
-    )
+    return indexed.join(F.broadcast(offsets), keys, "inner").select(*frozen.columns, position)
 
 
 def running_sum_within(frozen: DataFrame, group: str, name: str, weight: str | None = None,

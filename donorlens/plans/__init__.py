@@ -11,7 +11,7 @@ from donorlens.plans.jobs import (
     load_csv_lines,
     load_with_state_counters,
     partitioned_sort_report,
-    read_city_totals_report,
+    read_load_counts,
     sample_listing,
     sorted_report,
     sorted_runs_report,
@@ -32,7 +32,7 @@ __all__ = [
     "load_csv_lines",
     "load_with_state_counters",
     "partitioned_sort_report",
-    "read_city_totals_report",
+    "read_load_counts",
     "sample_listing",
     "sorted_report",
     "sorted_runs_report",

@@ -14,8 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.functions.states import NULL_OR_EMPTY, UNKNOWN
 from donorlens.operators.aggregates import (
     avg_by_state,
+    count_by_state_bucket,
     median_stddev_by_state,
     observe_state_buckets,
     state_total_summary,
@@ -48,6 +50,16 @@ class LoadCounts:
     state_buckets: dict[str, int] = field(default_factory=dict)
 
 
+def _report_counts(spark: SparkSession, counts: LoadCounts, store_dir: str) -> None:
+    row = spark.createDataFrame([(counts.processed, counts.errors)], "processed bigint, errors bigint")
+    row.coalesce(1).write.mode("errorifexists").parquet(f"{store_dir.rstrip('/')}-counts")
+
+
+def read_load_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The counts of the load that made a store, ``[processed, errors]``, kept beside it."""
+    return spark.read.parquet(f"{store_dir.rstrip('/')}-counts")
+
+
 def load_csv_lines(lines: DataFrame, store_dir: str, line_col: str = "line") -> LoadCounts:
     """Load export lines into a new typed store folder and count lines on the way.
 
@@ -66,6 +78,7 @@ def load_csv_lines(lines: DataFrame, store_dir: str, line_col: str = "line") ->
     write_store(observed.where(F.col("accepted")), store_dir)
     metrics = observation.get
     counts = LoadCounts(int(metrics["processed"]), int(metrics["errors"]))
+    _report_counts(lines.sparkSession, counts, store_dir)
     log.info("loaded %s: %d lines processed, %d errors", store_dir, counts.processed, counts.errors)
     return counts
 
@@ -92,6 +105,7 @@ def load_with_state_counters(lines: DataFrame, known_codes: list[str], store_dir
     bucket_metrics = buckets.get
     counts = {name: int(bucket_metrics[name]) for name in names if bucket_metrics[name]}
     result = LoadCounts(int(line_metrics["processed"]), int(line_metrics["errors"]), counts)
+    _report_counts(lines.sparkSession, result, store_dir)
     log.info("loaded %s: %d lines processed, %d errors, state buckets %s",
              store_dir, result.processed, result.errors, counts)
     spark = lines.sparkSession
@@ -100,13 +114,18 @@ def load_with_state_counters(lines: DataFrame, known_codes: list[str], store_dir
 
 
 def state_bucket_metrics(records: DataFrame, known_codes: list[str]) -> DataFrame:
-    """Count rows per state bucket as named metrics of group ``State`` during one
-    pass over the records, and return the non-zero ones as ``[state_bucket, count]``."""
-    observed, observation, names = observe_state_buckets(records.select("donor_state"),
-                                                         known_codes, "State")
-    observed.write.format("noop").mode("overwrite").save()
-    metrics = observation.get
-    rows = sorted((name, int(metrics[name])) for name in names if metrics[name])
+    """Count rows per state bucket, ``[state_bucket, count]``, and report the counts as
+    named metrics of group ``State``.
+
+    Rows are grouped first, so the metrics only see one row per bucket.
+    """
+    counts = count_by_state_bucket(records, known_codes)
+    names = [*sorted(set(known_codes)), UNKNOWN, NULL_OR_EMPTY]
+    metrics = [F.max(F.when(F.col("state_bucket") == name, F.col("count"))).alias(name) for name in names]
+    observation = Observation("State")
+    counts.observe(observation, *metrics).write.format("noop").mode("overwrite").save()
+    found = observation.get
+    rows = sorted((name, int(found[name])) for name in names if found[name])
     return records.sparkSession.createDataFrame(rows, "state_bucket string, count bigint")
 
 
@@ -115,18 +134,9 @@ def city_giving_totals(records: DataFrame, out_dir: str | None = None) -> DataFr
     totals = sum_by_city(records)
     if out_dir is None:
         return totals
-    write_text_report(totals, out_dir, "sum")
-    return read_city_totals_report(records.sparkSession, out_dir)
-
-
-def read_city_totals_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``CITY<TAB>total`` report back as ``[city, total decimal(28,2)]``."""
-    lines = spark.read.text(path)
-    cut = F.length("value") - F.locate("\t", F.reverse(F.col("value")))
-    return lines.select(
-        F.substring(F.col("value"), F.lit(1), cut).alias("city"),
-        F.substring_index("value", "\t", -1).cast("decimal(28,2)").alias("total"),
-    )
+    frozen = totals.checkpoint(eager=True)
+    write_text_report(frozen, out_dir, "sum")
+    return frozen
 
 
 def city_giving_ranking(records: DataFrame, out_dir: str | None = None,
@@ -226,44 +236,25 @@ def sorted_report(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     return result
 
 
-def write_sorted_outputs(result: DataFrame, out_dir: str, column: str, n: int,
-                         single_file: bool = False) -> None:
-    """Write split sorted outputs as ``[state:S, city:C, total:T]<TAB>listing`` lines.
-
-    By default each output is a sub-folder ``<column>=i`` of ordered part
-    files, written by many tasks.  With ``single_file`` each output is one
-    file ``part-0000i-*`` written by one task in ``position`` order; that
-    puts a whole output through one writer, so it suits small results only.
-    """
-    if not single_file:
-        write_text_report(result, out_dir, "sorted", partition_by=column)
-        return
-    per_output = result.repartitionById(n, F.col(column)).sortWithinPartitions("position")
-    write_text_report(per_output, out_dir, "sorted")
-
-
-def sorted_runs_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
-                       single_file: bool = False) -> DataFrame:
+def sorted_runs_report(records: DataFrame, out_dir: str | None = None, n: int = 3) -> DataFrame:
     """Records with a state split into ``n`` sorted runs, written one output per run."""
     result = sorted_runs(records, n)
     if out_dir is not None:
-        write_sorted_outputs(result, out_dir, "run", n, single_file)
+        write_text_report(result, out_dir, "sorted", partition_by="run")
     return result
 
 
-def partitioned_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
-                            single_file: bool = False) -> DataFrame:
+def partitioned_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3) -> DataFrame:
     """Records with a state hash-split by state into ``n`` sorted outputs."""
     result = partitioned_sort(records, n)
     if out_dir is not None:
-        write_sorted_outputs(result, out_dir, "bucket", n, single_file)
+        write_text_report(result, out_dir, "sorted", partition_by="bucket")
     return result
 
 
-def grouped_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3,
-                        single_file: bool = False) -> DataFrame:
+def grouped_sort_report(records: DataFrame, out_dir: str | None = None, n: int = 3) -> DataFrame:
     """``partitioned_sort_report`` with each state's place numbered."""
     ordered, numbered = grouped_sort_parts(records, n)
     if out_dir is not None:
-        write_sorted_outputs(ordered, out_dir, "bucket", n, single_file)
+        write_text_report(ordered, out_dir, "sorted", partition_by="bucket")
     return numbered

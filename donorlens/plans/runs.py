@@ -10,7 +10,6 @@ as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorlens.functions.states import listed_codes
 from donorlens.operators import aggregates as agg
@@ -20,7 +19,7 @@ from donorlens.schema import DONATION_COLUMNS, read_table
 from donorlens.session import fresh_folder
 from donorlens.sources import csv_lines, store
 from donorlens.sources.kv_text import parse_kv_lines
-from donorlens.sources.reports import report_lines
+from donorlens.sources.reports import record_lines, write_text_report
 
 # Default sampling parameters: half a percent, as the sampling job has
 # always been run, and a fixed seed for the repeatable keyed sample.
@@ -179,7 +178,7 @@ def run_donation_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_donation_store_keyed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records exported as a SequenceFile of id to JSON text, and read back."""
+    """Records exported as pairs of id and JSON text, and read back."""
     export_dir = fresh_folder(spark, "keyed-export")
     store.write_keyed_export(_records(spark, tables_dir), export_dir)
     return store.read_keyed_export(spark, export_dir)
@@ -192,10 +191,9 @@ def run_donation_store_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_donation_record_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record rendered as a listing line, written as text."""
-    out_dir = fresh_folder(spark, "listing")
     records = _records(spark, tables_dir)
-    report_lines(records, "records").write.mode("errorifexists").text(out_dir)
-    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+    write_text_report(records, fresh_folder(spark, "listing"), "records")
+    return record_lines(records)
 
 
 # Sorted outputs

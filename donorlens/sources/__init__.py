@@ -15,7 +15,6 @@ from donorlens.sources.csv_lines import (
     state_buckets_by_file,
 )
 from donorlens.sources.kv_text import parse_kv_lines, read_kv_text
-from donorlens.sources.legacy_store import read_legacy_store
 from donorlens.sources.store import (
     read_store,
     read_keyed_export,
@@ -40,7 +39,6 @@ __all__ = [
     "read_export_files",
     "read_keyed_export",
     "read_kv_text",
-    "read_legacy_store",
     "read_store",
     "rejected_lines",
     "state_buckets_by_file",

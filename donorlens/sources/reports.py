@@ -61,10 +61,14 @@ def write_text_report(df: DataFrame, path: str, layout: str,
 
     Each partition writes its own part file in partition order, so an ordered
     input gives part files whose concatenation is in order.  With
-    ``partition_by``, each value of that column gets its own sub-folder.
+    ``partition_by``, each value of that column gets its own sub-folder, in the
+    order of ``position``.
     """
     if partition_by:
-        out = df.select(LAYOUTS[layout]().alias("value"), F.col(partition_by))
+        # The writer needs rows sorted by folder.  Sorting by position as well keeps
+        # it from adding a sort of its own, which loses the order once a task spills.
+        ordered = df.sortWithinPartitions(partition_by, "position")
+        out = ordered.select(LAYOUTS[layout]().alias("value"), F.col(partition_by))
         out.write.mode("errorifexists").partitionBy(partition_by).text(path)
     else:
         report_lines(df, layout).write.mode("errorifexists").text(path)

@@ -1,4 +1,4 @@
-"""The typed donation store: Parquet folders, and key/value container export."""
+"""The typed donation store: Parquet folders, and key/value export."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ def write_store(records: DataFrame, path: str, compression: str = "snappy",
                 format: str = "parquet") -> None:
     """Write donation records to a new store folder.
 
-    ``format`` is ``parquet`` (columnar, the default) or ``sequencefile``
-    (Hadoop key/value pairs of donation id to the record as JSON text).  An
+    ``format`` is ``parquet`` (columnar, the default) or ``keyed``
+    (pairs of donation id and the record as JSON text).  An
     existing folder is refused.  Records are written as they come: donation
     ids are not deduplicated.
     """
-    if format == "sequencefile":
+    if format == "keyed":
         write_keyed_export(records, path)
         return
     if format != "parquet":
@@ -32,7 +32,7 @@ def write_store(records: DataFrame, path: str, compression: str = "snappy",
 
 def read_store(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read a store from a file, folder or glob, with the record schema enforced."""
-    if format == "sequencefile":
+    if format == "keyed":
         return records_from_keyed(read_keyed_export(spark, path))
     if format != "parquet":
         raise ValueError(f"unknown store format {format!r}")
@@ -42,24 +42,26 @@ def read_store(spark: SparkSession, path: str, format: str = "parquet") -> DataF
 def store_profile(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file of a store: name, size in bytes, records and schema.
 
-    Record counts come from a distributed scan grouped by the file metadata
-    column; the schema is the store's own, as ``name:type`` pairs.
+    Files are listed without reading their contents, so a file without
+    records has a row too.  Record counts come from a distributed scan grouped
+    by file; the schema is the store's own, as ``name:type`` pairs.
     """
     df = spark.read.parquet(path)
     schema_text = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
-    return (
-        df.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size"),
-        )
-        .groupBy("file_name", "file_size")
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select(
-            "file_name",
-            F.col("file_size").cast("bigint").alias("file_size"),
-            "records",
-            F.lit(schema_text).alias("schema"),
-        )
+    name = F.element_at(F.split("path", "/"), -1)
+    files = spark.read.format("binaryFile").load(path).select(
+        F.url_decode(name).alias("file_name"), F.col("length").alias("file_size")
+    )
+    counts = (
+        df.select(F.col("_metadata.file_name").alias("file_name"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        "file_size",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("records"),
+        F.lit(schema_text).alias("schema"),
     )
 
 
@@ -72,20 +74,13 @@ def keyed_pairs(records: DataFrame) -> DataFrame:
 
 
 def write_keyed_export(records: DataFrame, path: str) -> None:
-    """Write the store as a Hadoop SequenceFile set of Text key to Text JSON value.
-
-    SequenceFiles can only be written through the RDD API, so the pairs pass
-    through Python workers; this is an export path, not a query path.
-    """
-    keyed_pairs(records).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    """Write the store as ``key`` and ``value`` text columns in a new Parquet folder."""
+    keyed_pairs(records).write.mode("errorifexists").parquet(path)
 
 
 def read_keyed_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a SequenceFile export back as ``[key, value]`` text pairs."""
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text"
-    )
-    return spark.createDataFrame(rdd, "key string, value string")
+    """Read a keyed export back as ``[key, value]`` text pairs."""
+    return spark.read.schema("key string, value string").parquet(path)
 
 
 def records_from_keyed(pairs: DataFrame) -> DataFrame:

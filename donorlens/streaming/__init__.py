@@ -5,6 +5,7 @@ from donorlens.streaming.export_stream import (
     export_line_stream,
     read_load_counts,
     read_loaded_store,
+    read_running_result,
     read_running_top_k,
     start_incremental_load,
     start_running_aggregate,
@@ -16,6 +17,7 @@ __all__ = [
     "export_line_stream",
     "read_load_counts",
     "read_loaded_store",
+    "read_running_result",
     "read_running_top_k",
     "start_incremental_load",
     "start_running_aggregate",

@@ -124,8 +124,9 @@ def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], D
     """Keep ``aggregate(accepted records)`` current as files arrive.
 
     The aggregate is a stateful streaming aggregation whose state is kept in
-    the checkpoint folder; after each micro-batch the complete result
-    replaces ``result_dir``.  ``aggregate`` must be a grouped aggregation,
+    the checkpoint folder; each micro-batch writes the complete result as a new
+    version under ``result_dir``, and ``read_running_result`` reads the newest
+    finished one, so readers never meet a half-written result.  ``aggregate`` must be a grouped aggregation,
     such as ``sum_by_city`` or ``avg_by_state``.
 
     ``state_partitions`` sets how many partitions hold the state when the
@@ -138,7 +139,7 @@ def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], D
     result = aggregate(accepted_stream(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(publish)
     if state_partitions is None:
@@ -152,6 +153,21 @@ def start_running_aggregate(lines: DataFrame, aggregate: Callable[[DataFrame], D
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def _newest_version(spark: SparkSession, versions_dir: str) -> str:
+    """The newest version whose write has finished, by the marker that Spark leaves."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{versions_dir}/{BATCH_COLUMN}=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    finished = [status.getPath().getParent() for status in files.globStatus(pattern) or []]
+    if not finished:
+        raise FileNotFoundError(f"no finished result under {versions_dir}")
+    return max(finished, key=lambda path: int(path.getName().rpartition("=")[2])).toString()
+
+
+def read_running_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest complete result of a running aggregate."""
+    return spark.read.parquet(_newest_version(spark, result_dir))
+
+
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -189,8 +205,7 @@ def start_running_top_k(lines: DataFrame, by: str, state_dir: str, checkpoint_di
     Each micro-batch finds its own top ``k`` with the batch operator and
     merges it with the ``k`` records the previous batch left, so the state
     is ``k`` rows whatever the stream's length.  Batch ``n`` writes its state
-    to ``<state_dir>/versions/batch_id=n`` and the current answer to
-    ``<state_dir>/current``; a replayed batch starts again from batch
+    to ``<state_dir>/versions/batch_id=n``; a replayed batch starts again from batch
     ``n - 1``'s state, so it yields the same result.
     """
     versions_dir = f"{state_dir}/versions"
@@ -198,14 +213,13 @@ def start_running_top_k(lines: DataFrame, by: str, state_dir: str, checkpoint_di
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         records = accepted_stream(batch)
-        candidates = top_k_distinct(records, by, k).select(*DONATION_COLUMNS)
+        # At most k rows; kept, so that the batch is not parsed again for the merge.
+        candidates = top_k_distinct(records, by, k).select(*DONATION_COLUMNS).checkpoint(eager=True)
         previous = _previous_top_k(session, versions_dir, batch_id)
         if previous is not None:
             candidates = candidates.unionByName(previous)
-        merged = top_k_distinct(candidates, by, k).coalesce(1).checkpoint(eager=True)
-        merged.select(*DONATION_COLUMNS).write.mode("overwrite").parquet(
-            f"{versions_dir}/{BATCH_COLUMN}={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{state_dir}/current")
+        merged = top_k_distinct(candidates, by, k).coalesce(1)
+        merged.write.mode("overwrite").parquet(f"{versions_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = lines.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)
@@ -213,4 +227,4 @@ def start_running_top_k(lines: DataFrame, by: str, state_dir: str, checkpoint_di
 
 def read_running_top_k(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current top ``k`` records, ``position`` 1 being the smallest value."""
-    return spark.read.parquet(f"{state_dir}/current").select("position", *DONATION_COLUMNS)
+    return spark.read.parquet(_newest_version(spark, f"{state_dir}/versions")).select("position", *DONATION_COLUMNS)

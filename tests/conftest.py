@@ -39,6 +39,8 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Sorts spill as they do on large inputs, so no test relies on rows staying in memory.
+        .config("spark.shuffle.spill.numElementsForceSpillThreshold", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

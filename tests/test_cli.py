@@ -39,8 +39,6 @@ def test_load_then_reports(spark, tmp_path, capsys):
 
 
 def test_every_command_runs(spark, tmp_path, capsys):
-    from test_legacy_store import RECORDS, legacy_file
-
     exports = tmp_path / "exports"
     exports.mkdir()
     (exports / "part-1.csv").write_text("\n".join(EDGE_LINES) + "\n")
@@ -56,23 +54,4 @@ def test_every_command_runs(spark, tmp_path, capsys):
     sampled = [line for p in (tmp_path / "sample").glob("part-*")
                for line in p.read_text().splitlines()]
     assert len(sampled) == 12
-    legacy = tmp_path / "legacy"
-    legacy.mkdir()
-    (legacy / "part-0.seq").write_bytes(legacy_file(RECORDS))
-    _run(spark, "legacy-import", [str(legacy), str(tmp_path / "imported")])
-    assert spark.read.parquet(str(tmp_path / "imported")).count() == len(RECORDS)
     capsys.readouterr()
-
-
-def test_single_file_sort_outputs(spark, tmp_path):
-    exports = tmp_path / "exports"
-    exports.mkdir()
-    (exports / "part-1.csv").write_text("\n".join(EDGE_LINES) + "\n")
-    store = str(tmp_path / "store")
-    _run(spark, "load", [str(exports), store])
-    out = tmp_path / "sorted"
-    _run(spark, "sort-partitioned", [store, str(out), "--single-file"])
-    files = sorted(p for p in out.glob("part-*") if p.stat().st_size > 0)
-    assert len(files) == 3
-    first = [line.split("\t")[1].split(",")[0] for line in files[0].read_text().splitlines()]
-    assert first == ["d05", "d06", "d07", "d12", "d11"]

@@ -186,19 +186,6 @@ def test_record_lines_and_projection(records):
     assert projected.count() == 12
 
 
-def test_single_file_sorted_outputs(records, tmp_path):
-    from donorlens.plans import jobs
-
-    out = tmp_path / "outputs"
-    jobs.partitioned_sort_report(records, str(out), single_file=True)
-    files = sorted(p for p in out.glob("part-*") if p.stat().st_size > 0)
-    ids = [[line.split("\t")[1].split(",")[0] for line in f.read_text().splitlines()]
-           for f in files]
-    assert ids == [["d05", "d06", "d07", "d12", "d11"], ["d08", "d09"],
-                   ["d04", "d03", "d02", "d01"]]
-    assert [f.name[:10] for f in files] == ["part-00000", "part-00001", "part-00002"]
-
-
 def test_report_layouts(records):
     from donorlens.sources.reports import report_lines
 

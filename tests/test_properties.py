@@ -225,7 +225,7 @@ def test_keyed_export_round_trip(spark, tables_dir, scratch):
     assert all(set(v) <= set(DONATION_COLUMNS) for v in values)
     back = store.records_from_keyed(pairs).collect()
     assert row_multiset(back) == row_multiset(df.collect())
-    via_store = store.read_store(spark, path, format="sequencefile").collect()
+    via_store = store.read_store(spark, path, format="keyed").collect()
     assert row_multiset(via_store) == row_multiset(df.collect())
     assert all(r["key"] == json.loads(r["value"])["donation_id"] for r in pairs.collect())
 
@@ -325,25 +325,72 @@ def test_results_do_not_depend_on_input_partitioning(spark, tables_dir):
                     assert u == v
 
 
-def test_numbering_beyond_the_broadcast_bound(spark, monkeypatch):
-    from donorlens.operators import positions
+def test_split_outputs_stay_sorted_when_tasks_spill(spark, scratch):
+    """Every output's files, read in name order, follow ``position``."""
+    from donorlens.plans import jobs
+
+    rows = spark.range(30_000).select(
+        F.format_string("d%06d", "id").alias("donation_id"), F.lit("p").alias("project_id"),
+        F.format_string("c%d", F.col("id") * 7 % 500).alias("donor_city"),
+        F.element_at(F.array(F.lit("CA"), F.lit("NY"), F.lit("TX"), F.lit("WA")), (F.col("id") % 4 + 1).cast("int")).alias("donor_state"),
+        F.lit("f").alias("donate_by_teacher"), F.lit("").alias("donate_timestamp"),
+        *[(F.col("id") * 31 % 997).cast("decimal(18,2)").alias(c) for c in ("dollar_amount", "support", "total")],
+    )
+    assert spark.conf.get("spark.shuffle.spill.numElementsForceSpillThreshold") == "2000"
+    reports = [(jobs.sorted_runs_report, "run"), (jobs.partitioned_sort_report, "bucket"), (jobs.grouped_sort_report, "bucket")]
+    for k, (report, column) in enumerate(reports):
+        out = scratch / str(k)
+        result = report(rows, str(out)).orderBy(column, "position").select(column, "donation_id").collect()
+        for value in {r[column] for r in result}:
+            files = sorted((out / f"{column}={value}").glob("part-*"))
+            written = [line.split("\t")[1].split(",")[0] for f in files for line in f.read_text().splitlines()]
+            assert written == [r["donation_id"] for r in result if r[column] == value]
+
+
+def test_profile_lists_files_without_records(spark, scratch):
+    path = str(scratch / "store")
+    df = spark.createDataFrame([("d1", "p", "c", "CA", "f", "", Decimal("1.00"), Decimal("0.00"), Decimal("1.00"))], store.DONATION_SCHEMA)
+    df.write.parquet(path)
+    df.where("false").coalesce(1).write.mode("append").parquet(path)
+    profile = store.store_profile(spark, path).collect()
+    assert sorted(r["records"] for r in profile) == [0] * (len(profile) - 1) + [1]
+    assert len(profile) == len(list((scratch / "store").glob("part-*"))) > 1
+
+
+def test_line_breaks_in_fields_leave_results_whole(spark, scratch, monkeypatch):
+    from donorlens.plans import runs
+
+    df = spark.createDataFrame([("d1", "p", "New\nYork", "NY", "f", "", Decimal("1.00"), Decimal("0.00"), Decimal("1.50"))], store.DONATION_SCHEMA)
+    df.write.parquet(str(scratch / "donation_records.parquet"))
+    assert [tuple(r) for r in runs.run_city_giving_totals(spark, str(scratch)).collect()] == [("NEW\nYORK", Decimal("1.50"))]
+    assert runs.run_donation_record_listing(spark, str(scratch)).count() == 1
+
+
+@pytest.mark.parametrize("job", ["donation_csv_load", "csv_to_city_ranking", "csv_state_summary"])
+def test_loads_report_their_counts(spark, scratch, monkeypatch, job):
+    from donorlens.plans import jobs, runs
+
+    monkeypatch.setattr(runs, "fresh_folder", lambda _, label: str(scratch / label))
+    getattr(runs, f"run_{job}")(spark, TABLES[0])
+    counts = jobs.read_load_counts(spark, str(scratch / "store")).first()
+    audit = runs.run_donation_csv_load_audit(spark, TABLES[0]).first()
+    assert tuple(counts) == tuple(audit)
+
+
+def test_state_counts_are_metrics_of_group_state(spark, monkeypatch):
+    from donorlens.plans import jobs
 
-    df = spark.range(2000).select((F.col("id") % 3).cast("int").alias("g"),
-                                  (F.col("id") * 7 % 1000).alias("v"))
-    frozen = positions.sorted_and_frozen(df, [F.col("g"), F.col("v")])
-    expected = positions.number_rows(frozen, "p", group="g", groups=3).collect()
-    monkeypatch.setattr(positions, "MAX_BROADCAST_OFFSETS", 0)
-    shuffled = positions.number_rows(frozen, "p", group="g", groups=3)
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, expected))
-    for g in range(3):
-        got = [r["p"] for r in shuffled.where(F.col("g") == g).orderBy("p").collect()]
-        assert got == list(range(1, len(got) + 1))
+    groups = []
+    original = jobs.Observation
+    monkeypatch.setattr(jobs, "Observation", lambda name: groups.append(name) or original(name))
+    jobs.state_bucket_metrics(records(spark, TABLES[0]), ["CA"])
+    assert groups == ["State"]
 
 
 def test_exports_refuse_an_existing_folder(spark, scratch):
     df = spark.createDataFrame([("d1", "p", "c", "CA", "f", "", Decimal("1.00"), Decimal("0.00"),
                                  Decimal("1.00"))], store.DONATION_SCHEMA)
-    for fmt in ("parquet", "sequencefile"):
+    for fmt in ("parquet", "keyed"):
         path = str(scratch / fmt)
         store.write_store(df, path, format=fmt)
         with pytest.raises(Exception):

@@ -92,7 +92,7 @@ def test_running_aggregates_equal_batch(spark, tmp_path, all_lines, aggregate, c
              lambda lines, ckpt: es.start_running_aggregate(lines, aggregate, result_dir, ckpt,
                                                             state_partitions=3))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    got = spark.read.parquet(result_dir)
+    got = es.read_running_result(spark, result_dir)
     expected = aggregate(csv_lines.accepted_rows(all_lines))
     assert rows(got, columns) == rows(expected, columns)
 
