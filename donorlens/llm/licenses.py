@@ -78,7 +78,7 @@ _KNOWN = [
 ]
 # Words of which every known sentence holds one; other texts need no closer look.
 _HINT = re.compile("licen[sc]e|permission|redistribut|copyright|free software|public domain|provided|neither the name", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|:\s*\n|\n\s*\n")
 _PUNCTUATION = re.compile(r"[^\w\s./+-]|(?<!\d)\.|\.(?!\d)")
 _LONGEST = 2000
 
@@ -87,7 +87,7 @@ RESULT = "doc_id long, licenses array<string>, sentences array<string>, unmatche
 
 def normalised(sentence: str) -> str:
     """A sentence in lower case, without punctuation and with single spaces."""
-    return " ".join(_PUNCTUATION.sub(" ", sentence).lower().split())
+    return " ".join(_PUNCTUATION.sub(" ", sentence.lstrip("/#*- \t\n")).lower().split())
 
 
 def sentence_id(sentence: str) -> tuple[str, str] | None:
