@@ -27,7 +27,7 @@ from donorlens.llm.graph import connected_components
 
 SHINGLE = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 CELLS = 40
 CELL_HASHES = 4
 # Documents of a cell that are searched in one tree; larger cells are split.
@@ -134,10 +134,10 @@ def possible_pairs(counts: np.ndarray, components: np.ndarray) -> np.ndarray:
     for depth in range(len(levels) - 1, -1, -1):
         boxes, least = levels[depth]
         good = np.zeros(len(a), bool)
-        for s in range(0, len(a), 100_000):
-            i, j = a[s : s + 100_000], b[s : s + 100_000]
+        for s in range(0, len(a), 10_000):
+            i, j = a[s : s + 10_000], b[s : s + 10_000]
             shared = np.minimum(boxes[i], boxes[j]).sum(axis=1)
-            good[s : s + 100_000] = (100 + PERCENT) * shared >= PERCENT * (least[i] + least[j])
+            good[s : s + 10_000] = (100 + PERCENT) * shared >= PERCENT * (least[i] + least[j])
         a, b = a[good], b[good]
         if depth:
             below = len(levels[depth - 1][0])
@@ -159,7 +159,7 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
         def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
             cells, parts = table["cell"].to_numpy(), table["part"].to_numpy()
             nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
-            counts = np.frombuffer(b"".join(table["groups"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+            counts = np.frombuffer(b"".join(table["groups"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int32)
             cuts = np.flatnonzero((cells[1:] != cells[:-1]) | (parts[1:] != parts[:-1])) + 1
             found = [
                 nodes[a:b][possible_pairs(counts[a:b], components[a:b])]
