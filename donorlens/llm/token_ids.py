@@ -21,7 +21,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _RARE_SPACE = re.compile(
     "[" + "".join(map(chr, [11, 12, *range(28, 32), 133, 160, 5760, 6158, *range(8192, 8208), 8232, 8233, 8239, 8287, 12288, 65279])) + "]"
 )
-_CACHE_ENTRIES = 300_000
+_CACHE_ENTRIES = 800_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -80,12 +80,17 @@ class TokenEncoder:
             self._words = _Cache(self._encode_word)
 
     def _encode_piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(letters)], dtype="<u4").tobytes()
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", self._letters[32])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self._letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._tokenizer.model.tokenize(letters)])
 
     def _encode_word(self, word: str) -> bytes:
         if self._tokenizer.normalizer:
             word = self._tokenizer.normalizer.normalize_str(word)
+        if word.removeprefix(" ").isalpha():  # one piece under either pattern
+            return self._pieces[word]
         return b"".join(map(self._pieces.__getitem__, self._pattern.findall(word)))
 
     def encode(self, text: str | None) -> bytes:
