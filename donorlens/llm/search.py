@@ -1,9 +1,10 @@
 """Exact best matches by BM25, over an inverted index cut into shards.
 
 Each shard stores its postings by term, and for every small block of documents
-the largest contribution the term makes there.  A query first adds up those
-block maxima.  The most promising blocks are scored, which sets the score to
-beat; of the rest only blocks whose maxima exceed it are scored at all.  Document
+the largest contribution the term makes there.  A query adds up its rare words
+exactly, which touches few documents, and the block maxima of its frequent
+words.  The most promising documents are scored in full, which sets the score to
+beat; of the rest only those whose bound reaches it are scored at all.  Document
 frequencies and lengths are counted over the whole corpus beforehand, so scores of
 different shards compare and merging their best matches is exact.
 """
@@ -25,14 +26,13 @@ B = 0.75
 TOP = 10
 # Documents and words per shard at most, and documents per block.
 SHARD_DOCS = 16_000
-SHARD_WORDS = 8_000_000
+SHARD_WORDS = 1_500_000
 BLOCK = 16
 # Queries that one task holds at a time.
 QUERY_BLOCK = 8192
-FIRST_BLOCKS = 8
 QUERY_STEP = 50
 
-ARRAYS = {"ids": np.int64, "lengths": np.int64, "terms": np.uint64, "edges": np.int64, "rows": np.int32, "counts": np.int32}
+ARRAYS = {"ids": np.int64, "lengths": np.int64, "terms": np.uint64, "edges": np.int32, "rows": np.uint16, "counts": np.int32}
 INDEX = "shard string, n_docs long, n_words long, " + ", ".join(f"{name} binary" for name in ARRAYS)
 
 
@@ -85,7 +85,7 @@ def _document_frequencies(index: DataFrame) -> DataFrame:
             for found, edges in zip(batch["terms"], batch["edges"], strict=True):
                 keys = np.frombuffer(found.as_py(), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.diff(np.frombuffer(edges.as_py(), np.int64)))], names=["term", "df"]
+                    [pa.array(keys), pa.array(np.diff(np.frombuffer(edges.as_py(), ARRAYS["edges"])).astype(np.int64))], names=["term", "df"]
                 )
 
     return index.select("terms", "edges").mapInArrow(terms, "term long, df long").groupBy("term").agg(F.sum("df").alias("df"))
@@ -116,43 +116,58 @@ class ShardSearch:
 
     def __init__(self, arrays: dict[str, np.ndarray], average: float):
         self.ids, self.terms, self.edges, self.rows = (arrays[k] for k in ("ids", "terms", "edges", "rows"))
-        counts = arrays["counts"].astype(np.float64)
         norms = K1 * (1 - B + B * arrays["lengths"] / max(average, 1e-9))
-        self.gains = counts * (K1 + 1) / (counts + norms[self.rows])
-        owner = np.repeat(np.arange(len(self.terms)), np.diff(self.edges))
+        self.gains = norms[self.rows]
+        self.gains += arrays["counts"]
+        np.divide(arrays["counts"], self.gains, out=self.gains)
+        self.gains *= K1 + 1
         blocks = self.rows // BLOCK
-        new = np.concatenate((np.ones(min(1, len(blocks)), bool), (blocks[1:] != blocks[:-1]) | (owner[1:] != owner[:-1])))
+        new = np.ones(len(blocks), bool)
+        new[1:] = blocks[1:] != blocks[:-1]
+        new[self.edges[:-1]] = True
         self.starts = np.append(np.flatnonzero(new), len(blocks))
         self.blocks = blocks[self.starts[:-1]]
         self.peaks = np.maximum.reduceat(self.gains, self.starts[:-1]) if len(blocks) else self.gains
         self.block_edges = np.searchsorted(self.starts, self.edges)
         self.n_blocks = -(-len(self.ids) // BLOCK)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, top: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the documents that may be among the ``top``, none below ``floor``."""
+    def _sums(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per document, the weighted gains of the postings in the given ranges."""
+        postings = _runs(starts, ends)
+        return np.bincount(self.rows[postings], self.gains[postings] * np.repeat(weights, ends - starts), len(self.ids))
+
+    def best(self, terms: np.ndarray, weights: np.ndarray, frequent: np.ndarray, top: int,
+             floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the documents that may be among the ``top``, none below ``floor``.
+
+        ``frequent`` marks the words that are bounded by block first; it must be the
+        same for all shards, so that equal texts get equal sums everywhere.
+        """
         at = np.searchsorted(self.terms, terms)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == terms[known]
-        at, weights = at[known], weights[known]
-        entries = _runs(self.block_edges[at], self.block_edges[at + 1])
-        gain = np.repeat(weights, self.block_edges[at + 1] - self.block_edges[at])
+        rare, common = at[known & ~frequent], at[known & frequent]
+        totals = self._sums(self.edges[rare], self.edges[rare + 1], weights[known & ~frequent])
+        entries = _runs(self.block_edges[common], self.block_edges[common + 1])
+        gain = np.repeat(weights[known & frequent], self.block_edges[common + 1] - self.block_edges[common])
         blocks = self.blocks[entries]
+        rest = np.bincount(blocks, self.peaks[entries] * gain, self.n_blocks)
         # Sums in another order may differ in the last digits; the margin keeps ties.
-        bounds = np.bincount(blocks, self.peaks[entries] * gain, self.n_blocks) * (1 + 1e-9)
+        bounds = (totals + np.repeat(rest, BLOCK)[: len(totals)]) * (1 + 1e-9)
         ids, scores = [], []
-        chosen = np.zeros(self.n_blocks, bool)
-        chosen[np.argpartition(-bounds, min(FIRST_BLOCKS, self.n_blocks - 1))[:FIRST_BLOCKS]] = True
-        for part in (chosen, ~chosen):
-            part = part & (bounds >= floor) & (bounds > 0)
-            if not part.any():
+        first = np.zeros(len(bounds), bool)
+        first[np.argpartition(-bounds, min(top, len(bounds) - 1))[:top]] = True
+        for part in (first, ~first):
+            rows = np.flatnonzero(part & (bounds >= floor) & (bounds > 0))
+            if not len(rows):
                 continue
-            own = part[blocks]
-            starts, ends = self.starts[entries[own]], self.starts[entries[own] + 1]
-            postings = _runs(starts, ends)
-            totals = np.bincount(self.rows[postings], self.gains[postings] * np.repeat(gain[own], ends - starts), len(self.ids))
-            found = np.flatnonzero((totals >= floor) & (totals > 0))
-            ids.append(self.ids[found])
-            scores.append(totals[found])
+            open_blocks = np.zeros(self.n_blocks, bool)
+            open_blocks[rows // BLOCK] = True
+            own = open_blocks[blocks]
+            sums = totals[rows] + self._sums(self.starts[entries[own]], self.starts[entries[own] + 1], gain[own])[rows]
+            found = (sums >= floor) & (sums > 0)
+            ids.append(self.ids[rows[found]])
+            scores.append(sums[found])
             reached = np.concatenate(scores)
             if len(reached) >= top:
                 floor = max(floor, np.partition(reached, -top)[-top])
@@ -179,11 +194,12 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     n_docs, n_words, shards = index.agg(F.sum("n_docs"), F.sum("n_words"), F.count(F.lit(1))).first()
     average = (n_words or 0) / max(n_docs or 0, 1)
     idf = F.log1p((F.lit(n_docs or 0) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    frequent = (F.col("df") * BLOCK > F.lit(n_docs or 0)).alias("frequent")
     vectors = (
         _query_terms(queries)
         .join(_document_frequencies(index), "term")
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("tf") * idf).alias("weight")))).alias("vector"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("tf") * idf).alias("weight"), frequent))).alias("vector"))
     )
     vectors = written(vectors, "query-vectors")
     # Every block of queries meets every shard; a task keeps one block and reads its shards in turn.
@@ -193,7 +209,7 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     lane = F.pmod(F.xxhash64("shard"), F.lit(lanes)).cast("int")
     asked = vectors.select(block.alias("block"), every(lanes).alias("lane"), F.lit(None).cast("string").alias("shard"),
-                           "query_id", "vector.term", "vector.weight")
+                           "query_id", "vector.term", "vector.weight", "vector.frequent")
     held = index.select(every(blocks).alias("block"), lane.alias("lane"), "shard", *ARRAYS)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,15 +231,19 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
                         yield results()
                     current, questions, best = key, {}, {}
                 if not batch["shard"][i].is_valid:
+                    # Copies, so that the batch with its shards can be freed.
                     terms = batch["term"][i].values.to_numpy().astype(np.uint64)
-                    questions[batch["query_id"][i].as_py()] = terms, batch["weight"][i].values.to_numpy()
+                    weights = batch["weight"][i].values.to_numpy().copy()
+                    frequent = batch["frequent"][i].values.to_numpy(zero_copy_only=False)
+                    questions[batch["query_id"][i].as_py()] = terms, weights, frequent
                     continue
-                arrays = {name: np.frombuffer(batch[name][i].as_py(), kind) for name, kind in ARRAYS.items()}
+                shard = None  # the last one goes before the next is opened
+                arrays = {name: np.frombuffer(batch[name][i].as_buffer(), kind) for name, kind in ARRAYS.items()}
                 shard = ShardSearch(arrays, average)
-                for query_id, (terms, weights) in questions.items():
+                for query_id, question in questions.items():
                     ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
                     floor = scores[-1] if len(scores) >= top else 0.0
-                    more_ids, more_scores = shard.best(terms, weights, top, floor)
+                    more_ids, more_scores = shard.best(*question, top, floor)
                     best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
         if best:
             yield results()
