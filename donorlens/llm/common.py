@@ -4,10 +4,12 @@ windows, and tables written between the steps of a job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a file or folder, and its path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", address))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import id_column, read_documents, text_bytes, word_hashes, written
+from donorlens.llm.common import file_system, id_column, read_documents, text_bytes, word_hashes, written
 
 K1 = 1.2
 B = 0.75
@@ -176,6 +177,14 @@ class ShardSearch:
         return np.concatenate(ids), np.concatenate(scores)
 
 
+def _read_shards(file: str, average: float) -> Iterator[ShardSearch]:
+    """The shards of one file of the written index, one at a time."""
+    files, path = file_system(file)
+    with files.open_input_file(path) as stream:
+        for batch in pq.ParquetFile(stream).iter_batches(batch_size=1, columns=list(ARRAYS)):
+            yield ShardSearch({name: np.frombuffer(batch[name][0].as_buffer(), kind) for name, kind in ARRAYS.items()}, average)
+
+
 def _merge(ids: np.ndarray, scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))[:top]
     return ids[order], scores[order]
@@ -204,13 +213,15 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     vectors = written(vectors, "query-vectors")
     # Every block of queries meets every shard; a task keeps one block and reads its shards in turn.
     blocks = max(1, -(-vectors.count() // QUERY_BLOCK))
+    # Tasks read the shards from the written index, so only queries are shuffled.
     lanes = max(1, min(shards, 2 * index.sparkSession.sparkContext.defaultParallelism // blocks))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    lane = F.pmod(F.xxhash64("shard"), F.lit(lanes)).cast("int")
-    asked = vectors.select(block.alias("block"), every(lanes).alias("lane"), F.lit(None).cast("string").alias("shard"),
+    lane = F.pmod(F.xxhash64("file"), F.lit(lanes)).cast("int")
+    asked = vectors.select(block.alias("block"), every(lanes).alias("lane"), F.lit(None).cast("string").alias("file"),
                            "query_id", "vector.term", "vector.weight", "vector.frequent")
-    held = index.select(every(blocks).alias("block"), lane.alias("lane"), "shard", *ARRAYS)
+    files = index.select(F.col("_metadata.file_path").alias("file")).distinct()
+    held = files.select(every(blocks).alias("block"), lane.alias("lane"), "file")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, questions, best = None, {}, {}
@@ -230,26 +241,25 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
                     if best:
                         yield results()
                     current, questions, best = key, {}, {}
-                if not batch["shard"][i].is_valid:
-                    # Copies, so that the batch with its shards can be freed.
+                if not batch["file"][i].is_valid:
+                    # Copies, so that the batch can be freed.
                     terms = batch["term"][i].values.to_numpy().astype(np.uint64)
                     weights = batch["weight"][i].values.to_numpy().copy()
                     frequent = batch["frequent"][i].values.to_numpy(zero_copy_only=False)
                     questions[batch["query_id"][i].as_py()] = terms, weights, frequent
                     continue
-                shard = None  # the last one goes before the next is opened
-                arrays = {name: np.frombuffer(batch[name][i].as_buffer(), kind) for name, kind in ARRAYS.items()}
-                shard = ShardSearch(arrays, average)
-                for query_id, question in questions.items():
-                    ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
-                    floor = scores[-1] if len(scores) >= top else 0.0
-                    more_ids, more_scores = shard.best(*question, top, floor)
-                    best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
+                for shard in _read_shards(batch["file"][i].as_py(), average):
+                    for query_id, question in questions.items():
+                        ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
+                        floor = scores[-1] if len(scores) >= top else 0.0
+                        more_ids, more_scores = shard.best(*question, top, floor)
+                        best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
+                    del shard  # before the next one is opened
         if best:
             yield results()
 
     grid = asked.unionByName(held, allowMissingColumns=True).repartition(blocks * lanes, "block", "lane")
-    matches = grid.sortWithinPartitions("block", "lane", F.col("shard").asc_nulls_first()).mapInArrow(
+    matches = grid.sortWithinPartitions("block", "lane", F.col("file").asc_nulls_first()).mapInArrow(
         answer, "query_id long, doc_id long, score double"
     )
     # Each lane has sent at most ``top`` matches per query.

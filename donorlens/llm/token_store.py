@@ -11,19 +11,17 @@ reads two numbers and compares the fingerprint, whatever the size of the shard.
 from __future__ import annotations
 
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import id_column, mix, read_documents
+from donorlens.llm.common import file_system, id_column, mix, read_documents
 from donorlens.llm.token_ids import encoder, tokenizer_path
 from donorlens.session import fresh_folder
 
@@ -85,16 +83,11 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.uint64) ^ _STEP) >> np.uint64(32)).astype(np.uint32)
 
 
-def _files(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's address and its path there."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", path))
-
-
 class Shard:
     """One shard of a store, opened for reading."""
 
     def __init__(self, path: str, name: str):
-        files, folder = _files(path)
+        files, folder = file_system(path)
         with files.open_input_stream(f"{folder}/{name}.index") as stream:
             with np.load(io.BytesIO(stream.read())) as arrays:
                 self._arrays = {k: arrays[k] for k in arrays.files}
@@ -137,7 +130,7 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         kind = "<u2" if encode.vocabulary_size <= 1 << 16 else "<u4"
         end = np.array([end_id], kind).tobytes()
         shard, name = TaskContext.get().partitionId(), uuid.uuid4().hex
-        files, folder = _files(path)
+        files, folder = file_system(path)
         ids, lengths, stream = [], [], None
         for batch in batches:
             stream = stream or files.open_output_stream(f"{folder}/{name}.ids")
@@ -165,7 +158,7 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             pa.schema([("shard", pa.int32()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]),
         )
 
-    files, folder = _files(path)
+    files, folder = file_system(path)
     files.create_dir(folder)
     rows = docs.select(id_column(docs), "text").withColumn("_tie", F.monotonically_increasing_id())
     ordered = rows.repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
