@@ -194,7 +194,9 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     # One row per shard, so the running total over all of them is small.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("_first"))
-    rows = shards.select("shard", "name").repartition("shard").mapInArrow(read, READ_SCHEMA)
+    # A shard's row is tiny but its files are not: a fixed number keeps small partitions from being merged.
+    spread = shards.select("shard", "name").repartitionByRange(max(1, shards.count()), "shard")
+    rows = spread.mapInArrow(read, READ_SCHEMA)
     return rows.join(F.broadcast(starts), "shard").select(
         "doc_id", (F.col("_first") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32"
     )
