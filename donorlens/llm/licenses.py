@@ -1,10 +1,10 @@
 """Recognising licences by their sentences.
 
-Texts quote licences with other names, years and line breaks, but their
-sentences stay the same.  Each sentence of a text is normalised and looked up
-among known licence sentences.  The identifiers found, in order, are then
-matched against ordered rules: a rule names a licence and the sentences that
-must follow one another.
+Texts quote licences with other names, years, line breaks and comment marks, but
+the wording of their sentences stays the same.  Each text is normalised and
+searched for that wording.  The identifiers found, in order, are then matched
+against ordered rules: a rule names a licence and the sentences that must follow
+one another.
 """
 
 from __future__ import annotations
@@ -17,34 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.llm.common import id_column, read_documents
 
-# Known sentences in normalised form (lower case, single spaces, no
-# punctuation but the dots of version numbers).  ``{version}`` stands for a number.
+# The wording by which a sentence is known, in normalised form (lower case, single
+# spaces, no punctuation but in numbers and words).  ``{under}`` stands for "under" after a word such as
+# "licensed", ``{version}`` for a version number, which may be missing.
 SENTENCES = {
-    "apache-grant": "licensed under the apache license version {version}",
-    "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "mit-name": "(?:released|licensed|distributed) under the (?:terms of the )?mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": "the software is provided as is without warranty of any kind .*",
-    "isc-grant": "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted .*",
-    "isc-as-is": "the software is provided as is and the author disclaims all warranties .*",
+    "apache-grant": "{under} apache(?: software)?(?: license|(?=[ -][0-9])){version}",
+    "file-compliance": "you may not use this file except in compliance with the license",
+    "file-copy": "you may obtain a copy of the license at",
+    "mit-name": "{under} mit license",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    "mit-notice": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software",
+    "as-is": "the software is provided as is without warranty of any kind",
+    "isc-grant": "permission to use copy modify and(?:/or)? distribute this software for any purpose with or without fee is hereby granted",
+    "isc-as-is": r"the software is provided as is and (?:\S+ ){1,8}?disclaims? all warranties",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": "(?:1 )?redistributions of source code must retain the above copyright notice .*",
-    "bsd-binary": "(?:2 )?redistributions in binary form must reproduce the above copyright notice .*",
-    "bsd-endorse": "(?:3 )?neither the name of .* may be used to endorse or promote products .*",
-    "bsd-name": "(?:released|licensed|distributed) under the (?:3-clause )?bsd license",
-    "gpl-name": "this (?:work|program|software|file) is licensed under the gnu general public license version {version}",
-    "gpl-grant": "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public license .*",
-    "lgpl-grant": "this library is free software you can redistribute it and/or modify it under the terms of the gnu lesser general public license .*",
-    "agpl-grant": "this program is free software you can redistribute it and/or modify it under the terms of the gnu affero general public license .*",
-    "mpl-grant": "this source code form is subject to the terms of the mozilla public license v {version}",
-    "cc-by": "(?:this work is )?licensed under (?:a )?(?:cc by|creative commons attribution)(?: {version})?(?: international)?(?: license)?",
-    "cc-by-sa": "(?:this work is )?licensed under (?:a )?(?:cc by-sa|creative commons attribution-sharealike)(?: {version})?(?: international)?(?: license)?",
-    "cc-by-nc": "(?:this work is )?licensed under (?:a )?(?:cc by-nc|creative commons attribution-noncommercial)(?: {version})?(?: international)?(?: license)?",
-    "cc-by-nd": "(?:this work is )?licensed under (?:a )?(?:cc by-nd|creative commons attribution-noderivatives)(?: {version})?(?: international)?(?: license)?",
+    "bsd-source": "redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "may (?:not )?be used to endorse or promote products",
+    "bsd-name": "(?:{under}|governed by an?) (?:[23]-clause |new |simplified |modified )?bsd(?:-style| [23]-clause)? license",
+    "gpl-name": "{under} (?:gnu )?(?:general public license|gpl){version}",
+    "lgpl-name": "{under} (?:gnu )?(?:(?:lesser|library) general public license|lgpl){version}",
+    "agpl-name": "{under} (?:gnu )?(?:affero general public license|agpl){version}",
+    "gpl-grant": "{free} gnu general public license{version}{published}",
+    "lgpl-grant": "{free} gnu (?:lesser|library) general public license{version}{published}",
+    "agpl-grant": "{free} gnu affero general public license{version}{published}",
+    "mpl-grant": "subject to the (?:terms of the )?mozilla public license{version}",
+    "cc-by": "{under} {cc}(?!-?[a-z]){version}",
+    "cc-by-sa": "{under} {cc}-(?:sa|share[ -]?alike)(?!-?[a-z]){version}",
+    "cc-by-nc": "{under} {cc}-(?:nc|non-?commercial)(?!-?[a-z]){version}",
+    "cc-by-nd": "{under} {cc}-(?:nd|no-?deriv(?:ative)?s)(?!-?[a-z]){version}",
+    "cc-by-nc-sa": "{under} {cc}-(?:nc|non-?commercial)-(?:sa|share[ -]?alike)(?!-?[a-z]){version}",
+    "cc-by-nc-nd": "{under} {cc}-(?:nc|non-?commercial)-(?:nd|no-?deriv(?:ative)?s)(?!-?[a-z]){version}",
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "spdx": "spdx-license-identifier (?P<spdx>[a-z0-9.+-]+)",
+}
+_PARTS = {
+    "{free}": r"free software you can redistribute it and/or modify it under the terms of (?:version (\d+(?:\.\d+)*) of )?the",
+    "{published}": "(?: as published by the free software foundation(?: either)?{version})?",
+    "{under}": "under(?:" + "|".join(f"(?<={word} under)" for word in ("licensed", "released", "distributed", "available", "to you")) + ")(?: the| an?)?(?: terms of the)?",
+    "{cc}": "(?:cc[ -]by|creative commons attribution)",
+    "{version}": r"(?:[ -]?(?:version |v ?)?(\d+(?:\.\d+)*))?",
 }
 
 # Rules in order: longer ones first, since a rule uses up the sentences that it matches.
@@ -53,14 +64,18 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-name", "mit-grant", "mit-notice", "as-is"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
-    ("Apache", ["apache-grant", "apache-compliance", "apache-copy"]),
+    ("Apache", ["apache-grant", "file-compliance", "file-copy"]),
+    ("MPL", ["mpl-grant", "file-compliance", "file-copy"]),
     ("ISC", ["isc-grant", "isc-as-is"]),
+    ("Unlicense", ["unlicense", "as-is"]),
     ("Apache", ["apache-grant"]),
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-grant"]),
     ("ISC", ["isc-grant"]),
     ("BSD", ["bsd-name"]),
     ("GPL", ["gpl-name"]),
+    ("LGPL", ["lgpl-name"]),
+    ("AGPL", ["agpl-name"]),
     ("GPL", ["gpl-grant"]),
     ("LGPL", ["lgpl-grant"]),
     ("AGPL", ["agpl-grant"]),
@@ -69,50 +84,51 @@ RULES = [
     ("CC-BY-SA", ["cc-by-sa"]),
     ("CC-BY-NC", ["cc-by-nc"]),
     ("CC-BY-ND", ["cc-by-nd"]),
+    ("CC-BY-NC-SA", ["cc-by-nc-sa"]),
+    ("CC-BY-NC-ND", ["cc-by-nc-nd"]),
     ("Unlicense", ["unlicense"]),
     ("SPDX", ["spdx"]),
 ]
 
-_KNOWN = [
-    (name, re.compile(sentence.replace("{version}", r"(?P<version>\d+(?:\.\d+)*)"))) for name, sentence in SENTENCES.items()
-]
-# Words of which every known sentence holds one; other texts need no closer look.
-_HINT = re.compile("licen[sc]e|permission|redistribut|copyright|free software|public domain|provided|neither the name", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|:\s*\n|\n\s*\n")
-_PUNCTUATION = re.compile(r"[^\w\s./+-]|(?<!\d)\.|\.(?!\d)")
-_LONGEST = 2000
 
-RESULT = "doc_id long, licenses array<string>, sentences array<string>, unmatched array<string>"
+def _pattern(sentence: str) -> re.Pattern[str]:
+    for part, stands_for in _PARTS.items():
+        sentence = sentence.replace(part, stands_for)
+    return re.compile(sentence)
 
 
-def normalised(sentence: str) -> str:
-    """A sentence in lower case, without punctuation and with single spaces."""
-    return " ".join(_PUNCTUATION.sub(" ", sentence.lstrip("/#*- \t\n")).lower().split())
+_KNOWN = [(name, _pattern(sentence)) for name, sentence in SENTENCES.items()]
+# Every known sentence holds one of these; other texts need no closer look.
+_HINTS = ("licens", "licenc", "permission", "redistribut", "provided", "endorse", "unencumbered", "gpl", "cc by", "cc-by", "cc\nby")
+# Dots stay inside numbers and at the end of sentences, slashes, plus signs and hyphens inside words.
+_PUNCTUATION = re.compile(r"[^\w\s./+-]|(?<!\w)[./+-]+|[/+-]+(?!\w)|(?<=\bv)\.")
+_PARAGRAPH_END = re.compile(r"\n\s*\n")
+# A tag with one identifier or several, joined by operators in capitals.
+_SPDX = re.compile(r"(?i:spdx-license-identifier):?[ \t]*\(*([\w.+-]+(?:[ \t()]+(?:OR|AND|WITH)[ \t()]+[\w.+-]+)*)")
+_SPDX_JOINED = re.compile(r"[ \t()]+(?:OR|AND)[ \t()]+")
 
+RESULT = "doc_id long, licenses array<string>, sentences array<string>, unmatched array<string>"
 
-def sentence_id(sentence: str) -> tuple[str, str] | None:
-    """Identifier of a known licence sentence and the version it names, or None."""
-    if len(sentence) > _LONGEST or not _HINT.search(sentence):
-        return None
-    text = normalised(sentence)
-    for name, pattern in _KNOWN:
-        if match := pattern.fullmatch(text):
-            return name, next((v for v in match.groupdict().values() if v), "")
-    return None
 
+def normalised(text: str) -> str:
+    """A text in lower case, without comment marks and punctuation inside sentences, with single spaces."""
+    plain = _PARAGRAPH_END.sub(" . ", _PUNCTUATION.sub(" ", text.lower()))
+    return " ".join(plain.split()).replace("licence", "license")
 
-def licence_sentences(text: str) -> list[tuple[str, str]]:
-    """The known sentences of a text in order.
 
-    Licence texts break lines inside sentences, and notices stand on lines of
-    their own without a full stop, so a line counts where its sentence does not.
-    """
+def licence_sentences(text: str) -> list[tuple[str, str]]:
+    """The known sentences of a text in order, each with the version it names or ""."""
+    lower = text.lower()
+    if not any(hint in lower for hint in _HINTS):
+        return []
     found = []
-    for part in _SENTENCE_END.split(text):
-        if known := sentence_id(part):
-            found.append(known)
-        elif "\n" in part:
-            found += filter(None, map(sentence_id, part.split("\n")))
+    for i, part in enumerate(_SPDX.split(text)):
+        if i % 2:
+            found += [("spdx", name.rstrip(".").lower()) for name in _SPDX_JOINED.split(part)]
+            continue
+        words = normalised(part)
+        places = [(m.start(), name, next(filter(None, m.groups()), "")) for name, known in _KNOWN for m in known.finditer(words)]
+        found += [(name, version) for _, name, version in sorted(places)]
     return found
 
 
@@ -144,7 +160,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             named, sentences, rest = [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
-                found = licence_sentences(text) if _HINT.search(text) else []
+                found = licence_sentences(text)
                 licences, unmatched = match_rules(found)
                 named.append(licences)
                 sentences.append([name for name, _ in found])

@@ -299,3 +299,104 @@ def test_licence_sentences_and_rules():
     assert name("Text. Licensed under CC BY-NC 4.0. Released under the MIT License.") == (["CC-BY-NC-4.0", "MIT"], [])
     assert name("// SPDX-License-Identifier: MIT\nint main() {}") == (["mit"], [])
     assert name("We talked about the licence fee.") == ([], [])
+
+
+# The notices that each licence asks to be put into files, word for word.
+GNU = """
+    This {0} is free software{1} you can redistribute it and/or
+    modify it under the terms of the GNU {2} General Public
+    License as published by the Free Software Foundation{3} either
+    version {4} of the License, or (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution{} International License. To view a copy, visit the site."
+NOTICES = {
+    "Apache-2.0": """Copyright 2020 Some Owner
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version
+1.1 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/""",
+    "GPL-2": GNU.format("program", ";", "", ";", 2),
+    "GPL-3": GNU.format("program", ":", "", ",", 3),
+    "LGPL-2.1": GNU.format("library", ";", "Lesser", ";", 2.1),
+    "AGPL-3": GNU.format("program", ":", "Affero", ",", 3),
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "BSD": "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.""",
+    "CC-BY-4.0": CREATIVE_COMMONS.format(" 4.0"),
+    "CC-BY-SA-4.0": CREATIVE_COMMONS.format("-ShareAlike 4.0"),
+    "CC-BY-NC-4.0": CREATIVE_COMMONS.format("-NonCommercial 4.0"),
+    "CC-BY-ND-4.0": CREATIVE_COMMONS.format("-NoDerivatives 4.0"),
+    "CC-BY-NC-SA-4.0": CREATIVE_COMMONS.format("-NonCommercial-ShareAlike 4.0"),
+}
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "// ", "# "])
+@pytest.mark.parametrize("licence", NOTICES)
+def test_standard_notices_are_found_whole(licence, mark):
+    notice = "\n".join(mark + line for line in NOTICES[licence].split("\n"))
+    found = licenses.licence_sentences(f"{notice}\n\nint main() {{}}")
+    assert licenses.match_rules(found) == ([licence], [])
+
+
+def test_licences_named_in_running_text():
+    name = lambda text: licenses.match_rules(licenses.licence_sentences(text))[0]
+    assert name("This project is licensed under the MIT License - see the file.") == ["MIT"]
+    assert name("word " * 1000 + "and it is released under the GPLv3, " + "word " * 1000) == ["GPL-3"]
+    assert name("It is licensed under the Apache License. 3 files changed.") == ["Apache"]
+    assert name("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nand more") == ["mit", "apache-2.0"]
