@@ -4,7 +4,8 @@ Fixed limits reject whole sources that merely look different, such as code or
 tables.  Here the share of symbols, repeated lines and repeated words and the
 mean word length of every document go into mergeable quantile sketches, one
 per (language, source).  A document fails when a measure lies far outside the
-middle half of its own group.  All of it is column expressions.
+middle half of its own group, which for few documents leans on that of the
+whole language.  All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ SPACES = " \t\n\x0b\x0c\r"
 # How many times the distance between the quartiles a measure may lie outside them.
 REACH = 3.0
 # Least distance from the quartiles that counts as far, per measure; groups of
-# near-constant documents would otherwise reject harmless differences.
-MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.3, "mean_word_chars": 3.0}
-# A group with fewer documents uses the sketch of its whole language.
-MIN_GROUP = 100
+# near-constant documents would otherwise reject harmless differences.  Repeated
+# words stay below MAX_REPEAT_PERCENT, which rejects a document in any group.
+MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.2, "mean_word_chars": 3.0}
+# With this many documents a group's own quartiles count as much as its language's.
+# Their weight grows with the square of the count: a source unlike its language
+# would otherwise need hundreds of documents before its limits fit it.
+EVEN_GROUP = 10
 
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -112,7 +116,8 @@ def group_limits(shares: DataFrame) -> DataFrame:
 
     Sketches are built per group with partial aggregation, so a group holding
     most rows costs no more than others; merged, they also give each
-    language's limits, which groups of under ``MIN_GROUP`` documents use.
+    language's quartiles.  A group's quartiles are a blend of its own and its
+    language's, the more its own the more documents it has.
     """
     own = shares.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MARGINS]
@@ -120,14 +125,12 @@ def group_limits(shares: DataFrame) -> DataFrame:
     own = written(own, "quality-sketches")
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MARGINS])
     both = join_groups(own, whole, ["lang"])
-    chosen = both.select(
-        "lang",
-        "source",
-        *[F.when(F.col("n") < MIN_GROUP, F.col(f"all_{m}")).otherwise(F.col(m)).alias(m) for m in MARGINS],
-    )
+    squared = F.col("n").cast("double") * F.col("n")
+    own_weight = squared / (squared + EVEN_GROUP**2)
     quartile = lambda m, q: F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
-    quartiles = chosen.select(
-        "lang", "source", *[quartile(m, q).alias(f"{m}_{q}") for m in MARGINS for q in (0.25, 0.75)]
+    blended = lambda m, q: own_weight * quartile(m, q) + (1 - own_weight) * quartile(f"all_{m}", q)
+    quartiles = both.select(
+        "lang", "source", *[blended(m, q).alias(f"{m}_{q}") for m in MARGINS for q in (0.25, 0.75)]
     )
     limits = []
     for m, margin in MARGINS.items():

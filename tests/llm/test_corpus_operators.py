@@ -400,3 +400,19 @@ def test_licences_named_in_running_text():
     assert name("word " * 1000 + "and it is released under the GPLv3, " + "word " * 1000) == ["GPL-3"]
     assert name("It is licensed under the Apache License. 3 files changed.") == ["Apache"]
     assert name("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nand more") == ["mit", "apache-2.0"]
+
+
+def test_small_sources_are_judged_by_their_own_kind(spark):
+    """Code files differ from the prose of their language, however few they are."""
+    draw = random.Random(3)
+    prose = lambda: " ".join(f"word{draw.randint(0, 9999)}" for _ in range(60))
+    code = lambda: " ".join(f"*x{draw.randint(0, 9999)} = &y{draw.randint(0, 9999)} | z;" for _ in range(30))
+    rows = [(prose(), "prose") for _ in range(400)] + [(code(), "code") for _ in range(90)] + [(code(), "few") for _ in range(2)]
+    # One passage of 16 words repeated among 128: less than the share that no group may have.
+    passage = " ".join(f"again{i}" for i in range(16))
+    rows.append((f"{passage} {prose()} {passage} {' '.join(prose().split()[:36])}", "prose"))
+    docs = spark.createDataFrame([(i, t, "en", s, None, 1, "n", 2) for i, (t, s) in enumerate(rows)], SCHEMA)
+    judged = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    assert [r.kept for i, r in sorted(judged.items())] == [True] * 490 + [False] * 3
+    assert not any(r.base_failed for r in judged.values())
+    assert quality.keep_good(docs).count() == 490
