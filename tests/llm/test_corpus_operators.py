@@ -416,3 +416,25 @@ def test_small_sources_are_judged_by_their_own_kind(spark):
     assert [r.kept for i, r in sorted(judged.items())] == [True] * 490 + [False] * 3
     assert not any(r.base_failed for r in judged.values())
     assert quality.keep_good(docs).count() == 490
+
+
+def test_model_learns_order_of_rarer_words():
+    """Classes of words without parameters of their own follow each other in a cycle."""
+    params = gru.initial_params(np.full(5, 1000), np.full(4, 1000))
+    cycle = lambda n, start: gru.first_rare(params) + (np.arange(n) + start) % 4
+    lengths, words = np.full(400, 60), np.concatenate([cycle(60, s % 4) for s in range(400)])
+    before, squares = gru.run(params, words, lengths).mean(), gru.first_squares(params)
+    for _ in range(15):
+        gru.run(params, words, lengths, squares)
+    assert gru.run(params, cycle(600, 2), np.array([600])).mean() > before + 0.5
+
+
+def test_model_grows_with_the_vocabulary_and_learns_in_rounds(spark, monkeypatch):
+    sizes = [sum(p.size for p in gru.initial_params(np.ones(n), np.ones(9)).values()) for n in (100, 3000, 20000)]
+    assert sizes[0] * 10 < sizes[1] and sizes[1] * 5 < sizes[2]
+    rows = [(i, " ".join(f"w{(i + k) % 7}" for k in range(200)), "en", "s", None, 1, "n", 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    unseen = lambda: lm_scores.score_documents(docs).where("held_out").groupBy().sum("score").first()[0]
+    several = unseen()
+    monkeypatch.setattr(lm_scores, "ROUNDS", 1)
+    assert several > unseen()
