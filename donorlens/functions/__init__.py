@@ -15,15 +15,18 @@ from donorlens.functions.text import (
     strip_quotes,
 )
 from donorlens.functions.states import state_bucket
+from donorlens.functions.times import gift_time, month_text
 
 __all__ = [
     "csv_fields",
     "decimal_text",
+    "gift_time",
     "hash_bucket",
     "java_double_text",
     "java_string_hash",
     "keyed_sample_hash",
     "listing_line",
+    "month_text",
     "parse_money",
     "sort_key_text",
     "state_bucket",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.states import state_bucket
 from donorlens.functions.text import csv_fields, parse_money
+from donorlens.functions.times import gift_time
 from donorlens.schema import DONATION_COLUMNS
 
 MIN_FIELDS = 12
@@ -139,6 +140,26 @@ def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def late_lines_by_file(lines: DataFrame, windows: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per export file, accepted lines whose gift is older than the file's time window.
+
+    ``[export_file, accepted, untimed, late]``.  ``windows`` gives each file's
+    ``window_start``; a gift at that very time isn't late.  ``untimed`` lines have no
+    readable gift time.  ``late`` is null for a file without a window.
+    """
+    parsed = parse_export_lines(lines.select("export_file", line_col), line_col).select(
+        "export_file", "accepted", gift_time("donate_timestamp").alias("gift_time")
+    )
+    # The planner broadcasts the windows while they are small.
+    timed = parsed.join(windows.select("export_file", "window_start"), "export_file", "left")
+    late = F.count_if(F.col("accepted") & (F.col("gift_time") < F.col("window_start")))
+    return timed.groupBy("export_file").agg(
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(F.col("accepted") & F.col("gift_time").isNull()).alias("untimed"),
+        F.when(F.max("window_start").isNotNull(), late).alias("late"),
+    )
+
+
 # DuckDB statements stating what the load computes over a ``donation_csv_lines``
 # view.  They are used by the tests as an independent check.
 _DUCKDB_PARSE = r"""
@@ -162,6 +183,8 @@ WITH split_lines AS (
 )
 """
 
+PARSED_LINES_SQL = _DUCKDB_PARSE + "SELECT * FROM parsed"
+
 ACCEPTED_ROWS_SQL = _DUCKDB_PARSE + """
 SELECT f[1] AS donation_id, f[2] AS project_id, f[5] AS donor_city, f[6] AS donor_state,
        f[8] AS donate_by_teacher, f[9] AS donate_timestamp, dollar_amount, support, total

@@ -48,17 +48,19 @@ def store_profile(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.parquet(path)
     schema_text = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
-    name = F.element_at(F.split("path", "/"), -1)
     files = spark.read.format("binaryFile").load(path).select(
-        F.url_decode(name).alias("file_name"), F.col("length").alias("file_size")
+        F.col("_metadata.file_path").alias("path"), F.col("length").alias("file_size")
     )
+    # Both sides name a file the same way, with special characters encoded.
     counts = (
-        df.select(F.col("_metadata.file_name").alias("file_name"))
-        .groupBy("file_name")
+        df.select(F.col("_metadata.file_path").alias("path"))
+        .groupBy("path")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return files.join(counts, "file_name", "left").select(
-        "file_name",
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.join(counts, "path", "left").select(
+        # A plus sign stands for itself in a path.
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "file_size",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("records"),
         F.lit(schema_text).alias("schema"),

@@ -15,6 +15,8 @@ TABLE_NAMES = [
     "city_total_lines",
     "average_partials",
     "state_codes",
+    "donation_accounts",
+    "export_windows",
 ]
 
 
