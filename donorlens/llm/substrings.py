@@ -37,10 +37,6 @@ def cover_for(window: int) -> tuple[int, int]:
     return period, window - period + 1
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-
-
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()), strict=True):
         yield doc_id, text.as_py() or b""
@@ -93,11 +89,11 @@ def _cut(docs: DataFrame, window: int, with_rows: bool) -> DataFrame:
     and the row's other columns as ``row``."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    keyed = _keyed(docs)
-    removed = later_windows(keyed, repeated_runs(keyed, window), window)
-    starts = removed.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     others = F.struct(*[c for c in docs.columns if c != "text"]) if with_rows else F.lit(None).cast("int")
     whole = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", others.alias("row"))
+    # Both joins take the same columns, so Spark shuffles the texts once and reads them twice.
+    removed = later_windows(whole, repeated_runs(whole.select("doc_id", "text"), window), window)
+    starts = removed.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text", "row"]

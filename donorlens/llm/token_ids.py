@@ -37,6 +37,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _ascii_only(pattern: str) -> str:
+    """The same splitting pattern for texts of ASCII characters, which the faster standard engine can run."""
+    known = {r"\p{L}": "A-Za-z", r"\p{N}": "0-9"}
+
+    def plain(part: re.Match[str]) -> str:
+        if part[0] in known:
+            return f"[{known[part[0]]}]"
+        return part[0].replace(r"\p{L}", known[r"\p{L}"]).replace(r"\p{N}", known[r"\p{N}"])
+
+    return re.sub(r"\[[^]]*\]|\\p\{[LN]\}", plain, pattern)
+
+
 class _Cache(dict):
     """A dictionary that computes missing values and starts afresh when full."""
 
@@ -54,15 +66,17 @@ class _Cache(dict):
 class TokenEncoder:
     """Encodes texts to little-endian 32-bit ids with a tokenizer file.
 
-    Names of special tokens inside a text are ordinary text.  Tokenizers with
-    other splitting rules than the byte-level ones work too, without the cache.
+    The ids are those of the library's ``encode`` without added tokens; the name of a special
+    token inside a text becomes that token.  Tokenizers with other splitting rules than the
+    byte-level ones work too, without the cache.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        rule = json.loads(self._tokenizer.to_str())["pre_tokenizer"] or {}
+        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        settings = json.loads(self._tokenizer.to_str())
+        rule = settings["pre_tokenizer"] or {}
         parts = rule.get("pretokenizers", [rule])
         self._chunks = None
         if [p["type"] for p in parts if p] == ["ByteLevel"] and parts[0]["use_regex"] and not parts[0]["add_prefix_space"]:
@@ -75,6 +89,11 @@ class TokenEncoder:
             self._chunks, pattern = re.compile(r"\S+"), parts[0]["pattern"]["Regex"]
         if self._chunks:
             self._pattern = regex.compile(pattern)
+            self._ascii_pattern = re.compile(_ascii_only(pattern), re.ASCII)
+            normalizer = settings["normalizer"] or {}
+            steps = [n["type"] for n in normalizer.get("normalizers", [normalizer]) if n and n.get("pattern") != {"Regex": r"\s+"}]
+            # What these steps do to a word of ASCII characters.
+            self._fold = {(): str, ("NFC",): str, ("Lowercase",): str.lower, ("NFC", "Lowercase"): str.lower}.get(tuple(steps))
             self._letters = _byte_letters()
             self._pieces = _Cache(self._encode_piece)
             self._words = _Cache(self._encode_word)
@@ -87,17 +106,18 @@ class TokenEncoder:
         return b"".join([token.id.to_bytes(4, "little") for token in self._tokenizer.model.tokenize(letters)])
 
     def _encode_word(self, word: str) -> bytes:
-        if self._tokenizer.normalizer:
-            word = self._tokenizer.normalizer.normalize_str(word)
-        if word.removeprefix(" ").isalpha():  # one piece under either pattern
-            return self._pieces[word]
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(word)))
+        if word.isascii() and self._fold:
+            found = self._ascii_pattern.findall(self._fold(word))
+        else:
+            found = self._pattern.findall(self._tokenizer.normalizer.normalize_str(word) if self._tokenizer.normalizer else word)
+        return self._pieces[found[0]] if len(found) == 1 else b"".join(map(self._pieces.__getitem__, found))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
         if not text:
             return b""
-        if not self._chunks or _RARE_SPACE.search(text):
+        lower = text.lower()
+        if not self._chunks or any(name in lower for name in self._special) or _RARE_SPACE.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join(map(self._words.__getitem__, self._chunks.findall(text)))
 

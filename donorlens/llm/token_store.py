@@ -166,17 +166,23 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored document, found by key: place in the store, length and checksum of its ids."""
+    """Every stored document, found by key: place in the store, length and checksum of its ids.
+
+    An index that misses a stored document, or leads to another, is an error.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, name in zip(batch["shard"].to_pylist(), batch["name"].to_pylist(), strict=True):
                 shard = Shard(path, name)
+                # The index gives the place of every id; only rows it doesn't hold keep their own.
                 found = np.arange(len(shard.stored))
-                by_key = shard.rows_of(shard.stored)
-                first = shard.has_id & (shard.stored[by_key] == shard.stored)
-                unique = first & (np.diff(shard.stored, prepend=shard.stored[:1] - 1) != 0)
-                found[unique] = by_key[unique]
+                first = shard.has_id & np.append(True, (np.diff(shard.stored) != 0) | ~shard.has_id[:-1])[: len(found)]
+                keys = shard.stored[first]
+                places = shard.rows_of(keys)
+                if (places < 0).any() or (shard.stored[places] != keys).any():
+                    raise ValueError(f"the index of shard {name} does not lead to all of its documents")
+                found[first] = places
                 sums = [zlib.crc32(shard.tokens(row).tobytes()) for row in found.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [

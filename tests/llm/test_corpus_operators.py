@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -119,33 +121,72 @@ def test_mix_meets_targets(docs, rows):
     assert again == {r.doc_id: r.taken for r in result}
 
 
+def shingles_of(text: str | None) -> set[tuple]:
+    w = words_of(text, lower=True)
+    return {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+
+
+def linked_components(sets: list[set]) -> list[int]:
+    """For each set the first one that a chain of 80% overlaps leads to, by comparing all pairs."""
+    first = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(first[a], first[b]), min(first[a], first[b])
+            first = [new if f == old else f for f in first]
+    return first
+
+
 def test_near_copies_equal_all_pairs(docs, rows):
-    sets = {}
-    for r in rows:
-        w = words_of(r[1], lower=True)
-        sets[r[0]] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 80 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
-        break
+    sets = [shingles_of(r[1]) for r in rows]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in sets.items()}
+    assert got == {i: (len(s), first) for i, (s, first) in enumerate(zip(sets, linked_components(sets), strict=True))}
+
+
+def family(n: int) -> list[str]:
+    """Variants of one text: neighbours differ little, distant ones do not link."""
+    draw = random.Random(8)
+    words, found = [f"v{i}" for i in range(150)], []
+    for i in range(n):
+        changed = list(words)
+        for k in range(draw.choice((2, 4, 6))):
+            changed[draw.randrange(150)] = f"c{i}x{k}"
+        found.append(" ".join(changed))
+    return found
 
 
-def test_tree_finds_every_pair_that_may_overlap():
+@pytest.mark.parametrize("tree_points", [2000, 25])
+def test_large_families_are_searched_in_blocks(spark, tree_points, monkeypatch):
+    texts = family(200) + [f"{' '.join(f'u{i}' for i in range(90))} end"] * 60
+    sets = [shingles_of(t) for t in texts]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, 1, "n", 2) for i, t in enumerate(texts)], SCHEMA)
+    blocks = []
+    whole = jaccard._block_links
+    monkeypatch.setattr(jaccard, "_block_links", lambda rows: blocks.append(rows) or whole(rows))
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(docs, tree_points).collect()}
+    assert got == dict(enumerate(linked_components(sets)))
+    assert len(set(got.values())) > 2
+    sizes = [r["count"] for r in blocks[0].groupBy("block").count().collect()]
+    # Parts are dealt out by hash, so they vary around their intended size.
+    assert sizes and max(sizes) <= 2 * tree_points * 1.8
+    assert whole(blocks[0]).count() <= sum(sizes)
+
+
+def test_near_copies_without_ids_keep_their_links(spark):
+    base = " ".join(f"v{i}" for i in range(90))
+    texts = [base, f"{base} more", "alone " * 9]
+    rows = [(i, texts[k], "en", "s", None, 1, "n", 2) for i, k in ((None, 0), (7, 1), (None, 2), (None, 0), (3, 2))]
+    got = Counter((r.doc_id, r.component_id) for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == {(None, 7): 2, (7, 7): 1, (None, 3): 1, (3, 3): 1}
+
+
+def test_tree_finds_every_set_that_may_overlap():
     counts = np.random.default_rng(1).poisson(3, (300, jaccard.GROUPS)).astype(np.int32)
     counts[150:] = counts[:150]
     sizes = counts.sum(axis=1)
-    expected = {
-        (a, b) for a in range(300) for b in range(a + 1, 300)
-        if 180 * np.minimum(counts[a], counts[b]).sum() >= 80 * (sizes[a] + sizes[b])
-    }
-    found = jaccard.possible_pairs(counts, np.arange(300))
-    assert {tuple(sorted(p)) for p in found.tolist()} == expected
+    tree = jaccard.CountTree(counts, sizes)
+    for i in range(300):
+        shared = np.minimum(counts, counts[i]).sum(axis=1)
+        assert sorted(tree.near(counts[i], sizes[i])) == np.flatnonzero(180 * shared >= 80 * (sizes + sizes[i])).tolist()
 
 
 def test_passages_equal_comparing_every_window(docs, rows):
@@ -178,9 +219,8 @@ def test_covers_align_any_two_positions(window):
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_cached_ids_equal_the_library(name):
     library = Tokenizer.from_file(tokenizer_path(name))
-    library.encode_special_tokens = True
     encode = TokenEncoder(tokenizer_path(name)).encode
-    for text in [t for t in made_up_texts() if t] + ["  two  spaces ", "I'LL don't\n\n x", "ΑΣ Σ́ é ²½", " \n", "🙂🙂 🙂"]:
+    for text in [t for t in made_up_texts() if t] + ["  two  spaces ", "I'LL don't\n\n x", "ΑΣ Σ́ é ²½", " \n", "🙂🙂 🙂", "a<|endoftext|> b <|ENDOFTEXT|>", "x1y22's_'S 3.14,"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
@@ -251,6 +291,14 @@ def test_token_store_round_trip(docs, odd, rows, tmp_path):
         ids = encode(rows[r.doc_id][1]) + (1).to_bytes(4, "little")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids) // 4, zlib.crc32(ids))
         start += r.n_tokens
+    for name in os.listdir(tmp_path / "store"):
+        if name.endswith(".index"):
+            arrays = dict(np.load(tmp_path / "store" / name))
+            arrays["rows"] = np.roll(arrays["rows"], 1)
+            with open(tmp_path / "store" / name, "wb") as out:
+                np.savez(out, **arrays)
+    with pytest.raises(Exception, match="does not lead to all"):
+        token_store.read_token_store(docs.sparkSession, path).collect()
     token_store.write_token_store(odd, tokenizer_path(WORD_BPE), f"{path}-odd")
     assert token_store.read_token_store(docs.sparkSession, f"{path}-odd").count() == odd.count()
     keys = np.random.default_rng(0).choice(1 << 40, 5000, replace=False)
