@@ -1,10 +1,10 @@
 """Recognising licences by their sentences.
 
 Texts quote licences with other names, years, line breaks and comment marks, but
-the wording of their sentences stays the same.  Each text is normalised and
-searched for that wording.  The identifiers found, in order, are then matched
-against ordered rules: a rule names a licence and the sentences that must follow
-one another.
+the wording of their sentences stays the same.  Each text is normalised and cut into
+sentences, and a table of known wordings gives each sentence its identifiers.  These, in
+order, are then matched against ordered rules: a rule names a licence and the sentences that
+must follow one another.
 """
 
 from __future__ import annotations
@@ -98,10 +98,9 @@ def _pattern(sentence: str) -> re.Pattern[str]:
 
 
 _KNOWN = [(name, _pattern(sentence)) for name, sentence in SENTENCES.items()]
-# Every known sentence holds one of these; other texts need no closer look.
-_HINTS = ("licens", "licenc", "permission", "redistribut", "provided", "endorse", "unencumbered", "gpl", "cc by", "cc-by", "cc\nby")
 # Dots stay inside numbers and at the end of sentences, slashes, plus signs and hyphens inside words.
 _PUNCTUATION = re.compile(r"[^\w\s./+-]|(?<!\w)[./+-]+|[/+-]+(?!\w)|(?<=\bv)\.")
+_SENTENCE_END = re.compile(r"\.(?: |$)")
 _PARAGRAPH_END = re.compile(r"\n\s*\n")
 # A tag with one identifier or several, joined by operators in capitals.
 _SPDX = re.compile(r"(?i:spdx-license-identifier):?[ \t]*\(*([\w.+-]+(?:[ \t()]+(?:OR|AND|WITH)[ \t()]+[\w.+-]+)*)")
@@ -116,19 +115,25 @@ def normalised(text: str) -> str:
     return " ".join(plain.split()).replace("licence", "license")
 
 
+def sentence_identifiers(sentence: str, known: list[tuple[str, re.Pattern[str]]] = _KNOWN) -> list[tuple[str, str]]:
+    """The identifiers of a normalised sentence, in order of their wording, each with the version it names or ""."""
+    places = [(m.start(), name, next(filter(None, m.groups()), "")) for name, wording in known for m in wording.finditer(sentence)]
+    return [(name, version) for _, name, version in sorted(places)]
+
+
 def licence_sentences(text: str) -> list[tuple[str, str]]:
-    """The known sentences of a text in order, each with the version it names or ""."""
-    lower = text.lower()
-    if not any(hint in lower for hint in _HINTS):
-        return []
+    """The identifiers of all known sentences of a text in order, each with the version it names or ""."""
     found = []
     for i, part in enumerate(_SPDX.split(text)):
         if i % 2:
             found += [("spdx", name.rstrip(".").lower()) for name in _SPDX_JOINED.split(part)]
             continue
         words = normalised(part)
-        places = [(m.start(), name, next(filter(None, m.groups()), "")) for name, known in _KNOWN for m in known.finditer(words)]
-        found += [(name, version) for _, name, version in sorted(places)]
+        # A wording that the whole text lacks is in none of its sentences.
+        held = [(name, wording) for name, wording in _KNOWN if wording.search(words)]
+        if held:
+            for sentence in _SENTENCE_END.split(words):
+                found += sentence_identifiers(sentence, held)
     return found
 
 

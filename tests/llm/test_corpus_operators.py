@@ -442,6 +442,50 @@ def test_standard_notices_are_found_whole(licence, mark):
     assert licenses.match_rules(found) == ([licence], [])
 
 
+# One sentence for every identifier, made up for the test.
+KNOWN_SENTENCES = {
+    "apache-grant": "Distributed under Apache 2.0",
+    "file-compliance": "You may not use this file except in compliance with the License.",
+    "file-copy": "You may obtain a copy of the License at https://example.org/x",
+    "mit-name": "It is released under the terms of the MIT licence",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    "as-is": 'The software is provided "as is", without warranty of any kind',
+    "isc-grant": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    "isc-as-is": 'The software is provided "as is" and the author disclaims all warranties',
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "bsd-source": "1. Redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "* Redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "Neither name may be used to endorse or promote products",
+    "bsd-name": "Governed by a BSD-style license",
+    "gpl-name": "available under GPL v3",
+    "lgpl-name": "available under the LGPL 2.1",
+    "agpl-name": "available under the GNU Affero General Public License",
+    "gpl-grant": "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 2",
+    "lgpl-grant": "free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    "agpl-grant": "free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    "mpl-grant": "This form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "cc-by": "Released under Creative Commons Attribution 4.0",
+    "cc-by-sa": "Released under CC BY-SA 4.0",
+    "cc-by-nc": "Released under Creative Commons Attribution-NonCommercial 4.0",
+    "cc-by-nd": "Released under CC-BY-ND 3.0",
+    "cc-by-nc-sa": "Released under CC BY-NC-SA 4.0",
+    "cc-by-nc-nd": "Released under CC BY-NC-ND 4.0",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+def test_every_known_sentence_is_found():
+    assert KNOWN_SENTENCES.keys() == licenses.SENTENCES.keys()
+    for identifier, sentence in KNOWN_SENTENCES.items():
+        for text in (sentence, f"Some words. {sentence}\n\nMore words.", sentence.upper(), sentence.replace(" ", "\n# ")):
+            assert [name for name, _ in licenses.licence_sentences(text)] == [identifier], text
+
+
+def test_wording_does_not_run_over_the_end_of_a_sentence():
+    assert licenses.licence_sentences("What it is licensed under. MIT license texts are short.") == []
+
+
 def test_licences_named_in_running_text():
     name = lambda text: licenses.match_rules(licenses.licence_sentences(text))[0]
     assert name("This project is licensed under the MIT License - see the file.") == ["MIT"]
