@@ -41,14 +41,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+def written(df: DataFrame, label: str, file_rows: int = 0) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back,
+    with at most ``file_rows`` rows a file (0: any number).
 
     Cuts the lineage: later steps re-read files that every executor can
     reach, so neither a second use nor a lost executor repeats the work.
     """
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,8 +29,10 @@ TOP = 10
 SHARD_DOCS = 16_000
 SHARD_WORDS = 1_500_000
 BLOCK = 16
-# Queries that one task holds at a time.
-QUERY_BLOCK = 8192
+# Queries that one task holds, and shards that it reads, at most about.
+QUERY_BLOCK = 2048
+TASK_SHARDS = 16
+FILE_SHARDS = 4
 QUERY_STEP = 50
 
 ARRAYS = {"ids": np.int64, "lengths": np.int64, "terms": np.uint64, "edges": np.int32, "rows": np.uint16, "counts": np.int32}
@@ -185,6 +187,24 @@ def _read_shards(file: str, average: float) -> Iterator[ShardSearch]:
             yield ShardSearch({name: np.frombuffer(batch[name][0].as_buffer(), kind) for name, kind in ARRAYS.items()}, average)
 
 
+def _read_queries(file: str) -> dict[int, tuple[np.ndarray, ...]]:
+    """The queries of one file of the written query table: words, weights and which words are frequent."""
+    files, path = file_system(file)
+    with files.open_input_file(path) as stream:
+        table = pq.ParquetFile(stream).read().combine_chunks()
+    ends = np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in table["term"].chunks]))[:-1]
+    parts = (np.split(table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False), ends) for name in ("term", "weight", "frequent"))
+    terms, weights, frequent = parts
+    return dict(zip(table["query_id"].to_pylist(), zip([t.astype(np.uint64) for t in terms], weights, frequent), strict=True))
+
+
+def _dealt_files(df: DataFrame, hands: int) -> DataFrame:
+    """The files of a written table in ``hands`` lists of nearly equal length."""
+    files = df.select(F.col("_metadata.file_path").alias("file")).distinct()
+    rank = F.row_number().over(Window.orderBy("file"))  # a few names, not the rows
+    return files.withColumn("hand", rank % hands).groupBy("hand").agg(F.sort_array(F.collect_list("file")).alias("files"))
+
+
 def _merge(ids: np.ndarray, scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))[:top]
     return ids[order], scores[order]
@@ -199,7 +219,7 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     id take no part; query rows of one id are one query; documents that repeat
     an id are matches of their own.
     """
-    index = written(build_index(docs), "search-index")
+    index = written(build_index(docs), "search-index", FILE_SHARDS)
     n_docs, n_words, shards = index.agg(F.sum("n_docs"), F.sum("n_words"), F.count(F.lit(1))).first()
     average = (n_words or 0) / max(n_docs or 0, 1)
     idf = F.log1p((F.lit(n_docs or 0) - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -210,59 +230,33 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("tf") * idf).alias("weight"), frequent))).alias("vector"))
     )
-    vectors = written(vectors, "query-vectors")
-    # Every block of queries meets every shard; a task keeps one block and reads its shards in turn.
-    blocks = max(1, -(-vectors.count() // QUERY_BLOCK))
-    # Tasks read the shards from the written index, so only queries are shuffled.
-    lanes = max(1, min(shards, 2 * index.sparkSession.sparkContext.defaultParallelism // blocks))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    lane = F.pmod(F.xxhash64("file"), F.lit(lanes)).cast("int")
-    asked = vectors.select(block.alias("block"), every(lanes).alias("lane"), F.lit(None).cast("string").alias("file"),
-                           "query_id", "vector.term", "vector.weight", "vector.frequent")
-    files = index.select(F.col("_metadata.file_path").alias("file")).distinct()
-    held = files.select(every(blocks).alias("block"), lane.alias("lane"), "file")
+    vectors = written(vectors.select("query_id", "vector.term", "vector.weight", "vector.frequent"), "query-vectors", QUERY_BLOCK)
+    # Every file of queries meets every shard.  Tasks read both from the written tables, so neither
+    # is shuffled, and a task's share of the index stays the same however large it is.
+    asked = vectors.select(F.col("_metadata.file_path").alias("queries")).distinct()
+    lanes = max(1, -(-shards // TASK_SHARDS))
+    every = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("hand")
+    pairs = written(asked.select("queries", every).join(_dealt_files(index, lanes), "hand"), "search-tasks")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, questions, best = None, {}, {}
-
-        def results() -> pa.RecordBatch:
-            rows = [(q, *pair) for q, found in best.items() for pair in zip(*found, strict=True)]
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
-            types = [pa.int64(), pa.int64(), pa.float64()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["query_id", "doc_id", "score"]
-            )
-
         for batch in batches:
-            for i in range(batch.num_rows):
-                key = (batch["block"][i].as_py(), batch["lane"][i].as_py())
-                if key != current:
-                    if best:
-                        yield results()
-                    current, questions, best = key, {}, {}
-                if not batch["file"][i].is_valid:
-                    # Copies, so that the batch can be freed.
-                    terms = batch["term"][i].values.to_numpy().astype(np.uint64)
-                    weights = batch["weight"][i].values.to_numpy().copy()
-                    frequent = batch["frequent"][i].values.to_numpy(zero_copy_only=False)
-                    questions[batch["query_id"][i].as_py()] = terms, weights, frequent
-                    continue
-                for shard in _read_shards(batch["file"][i].as_py(), average):
-                    for query_id, question in questions.items():
-                        ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
-                        floor = scores[-1] if len(scores) >= top else 0.0
-                        more_ids, more_scores = shard.best(*question, top, floor)
-                        best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
-                    del shard  # before the next one is opened
-        if best:
-            yield results()
-
-    grid = asked.unionByName(held, allowMissingColumns=True).repartition(blocks * lanes, "block", "lane")
-    matches = grid.sortWithinPartitions("block", "lane", F.col("file").asc_nulls_first()).mapInArrow(
-        answer, "query_id long, doc_id long, score double"
-    )
-    # Each lane has sent at most ``top`` matches per query.
+            for queries_file, index_files in zip(batch["queries"].to_pylist(), batch["files"].to_pylist(), strict=True):
+                questions, best = _read_queries(queries_file), {}
+                for file in index_files:
+                    for shard in _read_shards(file, average):
+                        for query_id, question in questions.items():
+                            ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
+                            floor = scores[-1] if len(scores) >= top else 0.0
+                            more_ids, more_scores = shard.best(*question, top, floor)
+                            best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
+                        del shard  # before the next one is opened
+                if best:
+                    columns = [np.repeat(list(best), [len(ids) for ids, _ in best.values()]), *map(np.concatenate, zip(*best.values(), strict=True))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "doc_id", "score"])
+
+    tasks = pairs.repartitionByRange(max(1, pairs.count()), "queries", "hand").select("queries", "files")
+    matches = tasks.mapInArrow(answer, "query_id long, doc_id long, score double")
+    # Each task has sent at most ``top`` matches per query.
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = matches.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "doc_id", "score")
