@@ -4,7 +4,7 @@ Pieces are dealt into groups and each group is packed by best-fit decreasing.
 Dual-feasible functions give a lower bound on the number of sequences a group
 needs; a group that meets its bound is finished.  The sequences with room left
 in the other groups give back their documents, which are dealt into fewer
-groups and packed again, as long as that saves sequences.
+groups and packed again, as long as that saves sequences, a few times at most.
 """
 
 from __future__ import annotations
