@@ -49,7 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each result written and read again."""
+    """Apply all stages to ``documents``, each result written and read again.
+
+    Null and empty texts fail the quality rules.  Rows without an id go through all stages like
+    others, and rows that repeat an id stay or go together.  No documents give no sequences.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
