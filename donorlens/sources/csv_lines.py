@@ -13,13 +13,13 @@ and needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.states import state_bucket
 from donorlens.functions.text import csv_fields, parse_money
 from donorlens.functions.times import gift_time
-from donorlens.schema import DONATION_COLUMNS
+from donorlens.schema import AMOUNT_COLUMNS, DONATION_COLUMNS
 
 MIN_FIELDS = 12
 
@@ -160,6 +160,35 @@ def late_lines_by_file(lines: DataFrame, windows: DataFrame, line_col: str = "li
     )
 
 
+def comma_city_gifts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``rejected`` and ``gift`` to each line: the record of a line that the load rejects
+    because commas in the donor's city shift the later fields, else null.
+
+    The city takes one more field for each comma, as few as it takes for the three amounts
+    to read as numbers.  Every input row is kept.
+    """
+    split = lines.select("*", csv_fields(line_col).alias("_f"))
+    read = split.select("*", F.transform("_f", parse_money).alias("_n"))
+
+    def amounts_at(shift: Column | int) -> Column:
+        return (
+            F.get("_n", F.lit(9) + shift).isNotNull() & F.get("_n", F.lit(10) + shift).isNotNull()
+            & F.get("_n", F.lit(11) + shift).isNotNull()
+        )
+
+    shifts = F.when(F.size("_f") > MIN_FIELDS, F.sequence(F.lit(1), F.size("_f") - MIN_FIELDS))
+    rejected = ~amounts_at(0)
+    found = read.select("*", rejected.alias("rejected"), F.when(rejected, F.get(F.filter(shifts, amounts_at), 0)).alias("_k"))
+    late = {name: FIELD_POSITIONS[name] + F.col("_k") for name in DONATION_COLUMNS[3:]}
+    gift = F.struct(
+        F.get("_f", 0).alias("donation_id"),
+        F.get("_f", 1).alias("project_id"),
+        F.array_join(F.slice("_f", FIELD_POSITIONS["donor_city"] + 1, F.col("_k") + 1), ",").alias("donor_city"),
+        *[F.get("_n" if name in AMOUNT_COLUMNS else "_f", place).alias(name) for name, place in late.items()],
+    )
+    return found.select(*lines.columns, "rejected", F.when(F.col("_k").isNotNull(), gift).alias("gift"))
+
+
 # DuckDB statements stating what the load computes over a ``donation_csv_lines``
 # view.  They are used by the tests as an independent check.
 _DUCKDB_PARSE = r"""
