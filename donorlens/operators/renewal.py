@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +59,14 @@ def renewal_forecast(years: DataFrame, year: int, learn_years: int = 3) -> DataF
     past = years.where(F.col("year") < year)
     known = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lessons = known.transform(_histories(past, list(range(year - learn_years, year))))
-    donors = known.transform(_histories(past, [year]))
+    donors = _histories(past, [year])
     if lessons.isEmpty():
         return donors.select("account_id", F.lit(0.5).alias("probability"))
-    model = LogisticRegression(labelCol="gave", probabilityCol="chances", regParam=1e-4).fit(lessons)
-    return model.transform(donors).select("account_id", vector_to_array("chances")[1].alias("probability"))
+    model = LogisticRegression(labelCol="gave", regParam=1e-4).fit(lessons)
+    # The fitted model holds the session, which can't be sent to tasks once a job has observed
+    # metrics in it, so only the coefficients go into the plan.
+    odds = sum((F.col(name) * float(c) for name, c in zip(FEATURES, model.coefficients, strict=True)), F.lit(model.intercept))
+    return donors.select("account_id", (1 / (1 + F.exp(-odds))).alias("probability"))
 
 
 def forecast_error(forecast: DataFrame, years: DataFrame, year: int) -> DataFrame:

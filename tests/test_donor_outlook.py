@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_root, table_dirs
@@ -52,6 +53,19 @@ def test_forecast_beats_the_true_share_and_ignores_later_gifts(spark, scale):
     assert dict(rows_of(forecast)) == pytest.approx(earlier, abs=1e-9)
 
 
+def test_forecast_after_a_job_that_observed_metrics(spark):
+    seen = Observation("any")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [(i, y, 1, 5.0) for i in range(20) for y in range(2014, 2018) if (i + y) % 3 or i < 5]
+    years = spark.createDataFrame(rows, "account_id long, year int, gifts long, amount double")
+    chances = [r["probability"] for r in renewal.renewal_forecast(years, 2018).collect()]
+    assert len(chances) == 20 and all(0 <= c <= 1 for c in chances)
+    # Everybody gave in each year there is to learn from.
+    always = spark.createDataFrame([(i, y, 1, 5.0) for i in range(4) for y in (2016, 2017)], years.schema)
+    assert {r["probability"] for r in renewal.renewal_forecast(always, 2018).collect()} == {1.0}
+
+
 def test_forecast_without_a_year_to_learn_from(spark):
     years = spark.createDataFrame([(1, 2017, 2, 5.0), (2, 2018, 1, 5.0)], "account_id long, year int, gifts long, amount double")
     assert rows_of(renewal.renewal_forecast(years, 2018)) == [(1, 0.5)]
