@@ -3,10 +3,12 @@
 Each shard stores its postings by term, and for every small block of documents
 the largest contribution the term makes there.  A query adds up its rare words
 exactly, which touches few documents, and the block maxima of its frequent
-words.  The most promising documents are scored in full, which sets the score to
-beat; of the rest only those whose bound reaches it are scored at all.  Document
-frequencies and lengths are counted over the whole corpus beforehand, so scores of
-different shards compare and merging their best matches is exact.
+words.  The most promising blocks are scored first, which sets the score to
+beat; of the rest only those whose bound reaches it are opened at all.  Many
+queries go through a shard together, so bounds and opened blocks are matrix
+products; these are rounded, and what may be a match is then added up exactly.
+Document frequencies and lengths are counted over the whole corpus beforehand, so
+scores of different shards compare and merging their best matches is exact.
 """
 
 from __future__ import annotations
@@ -34,6 +36,12 @@ QUERY_BLOCK = 2048
 TASK_SHARDS = 16
 FILE_SHARDS = 4
 QUERY_STEP = 50
+# Queries whose rare words are added up at once, and numbers in one table of a task, at most about.
+SUM_QUERIES = 16
+CELLS = 1 << 22
+
+# Queries, documents and scores.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 ARRAYS = {"ids": np.int64, "lengths": np.int64, "terms": np.uint64, "edges": np.int32, "rows": np.uint16, "counts": np.int32}
 INDEX = "shard string, n_docs long, n_words long, " + ", ".join(f"{name} binary" for name in ARRAYS)
@@ -114,88 +122,171 @@ def _runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+class Questions:
+    """Queries side by side: each one's words with their weights, one query after the other.
+
+    ``frequent`` marks the words that are bounded by block first; it must be the
+    same for all shards, so that equal texts get equal sums everywhere.
+    """
+
+    def __init__(self, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, frequent: np.ndarray, columns: np.ndarray):
+        self.columns = columns
+        owners = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        self.terms, self.weights, self.owners = terms[~frequent], weights[~frequent], owners[~frequent]
+        self.edges = np.searchsorted(self.owners, np.arange(len(ends) + 1))
+        self.table = np.zeros((len(ends), len(columns)))
+        self.table[owners[frequent], np.searchsorted(columns, terms[frequent])] = weights[frequent]
+        self.rounded = self.table.astype(np.float32)
+
+    def __len__(self) -> int:
+        return len(self.table)
+
+
 class ShardSearch:
-    """One shard with its block maxima, ready to answer queries."""
+    """One shard with its block maxima, ready to answer queries whose frequent words are ``columns``."""
 
-    def __init__(self, arrays: dict[str, np.ndarray], average: float):
+    def __init__(self, arrays: dict[str, np.ndarray], average: float, columns: np.ndarray):
         self.ids, self.terms, self.edges, self.rows = (arrays[k] for k in ("ids", "terms", "edges", "rows"))
         norms = K1 * (1 - B + B * arrays["lengths"] / max(average, 1e-9))
         self.gains = norms[self.rows]
         self.gains += arrays["counts"]
         np.divide(arrays["counts"], self.gains, out=self.gains)
         self.gains *= K1 + 1
-        blocks = self.rows // BLOCK
-        new = np.ones(len(blocks), bool)
-        new[1:] = blocks[1:] != blocks[:-1]
-        new[self.edges[:-1]] = True
-        self.starts = np.append(np.flatnonzero(new), len(blocks))
-        self.blocks = blocks[self.starts[:-1]]
-        self.peaks = np.maximum.reduceat(self.gains, self.starts[:-1]) if len(blocks) else self.gains
-        self.block_edges = np.searchsorted(self.starts, self.edges)
         self.n_blocks = -(-len(self.ids) // BLOCK)
-
-    def _sums(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per document, the weighted gains of the postings in the given ranges."""
-        postings = _runs(starts, ends)
-        return np.bincount(self.rows[postings], self.gains[postings] * np.repeat(weights, ends - starts), len(self.ids))
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, frequent: np.ndarray, top: int,
-             floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the documents that may be among the ``top``, none below ``floor``.
-
-        ``frequent`` marks the words that are bounded by block first; it must be the
-        same for all shards, so that equal texts get equal sums everywhere.
-        """
+        # Postings of the frequent words: their maxima by word and block, then all by document.
+        at, known = self._places(columns)
+        starts, ends = self.edges[at], self.edges[at + 1]
+        postings, column = _runs(starts, ends), np.repeat(np.flatnonzero(known), ends - starts)
+        rows, gains = self.rows[postings], self.gains[postings]
+        cells = column * self.n_blocks + rows // BLOCK
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.peak_columns, self.peak_blocks = np.divmod(cells[firsts], self.n_blocks)
+        self.peaks = np.maximum.reduceat(gains, firsts) if len(firsts) else gains
+        order = np.argsort(rows, kind="stable")
+        self.own_columns, self.own_gains = column[order], gains[order]
+        self.own_edges = np.searchsorted(rows[order], np.arange(self.n_blocks * BLOCK + 1))
+
+    def _places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of those of the terms that the shard holds, and which these are."""
         at = np.searchsorted(self.terms, terms)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == terms[known]
-        rare, common = at[known & ~frequent], at[known & frequent]
-        totals = self._sums(self.edges[rare], self.edges[rare + 1], weights[known & ~frequent])
-        entries = _runs(self.block_edges[common], self.block_edges[common + 1])
-        gain = np.repeat(weights[known & frequent], self.block_edges[common + 1] - self.block_edges[common])
-        blocks = self.blocks[entries]
-        rest = np.bincount(blocks, self.peaks[entries] * gain, self.n_blocks)
-        # Sums in another order may differ in the last digits; the margin keeps ties.
-        bounds = (totals + np.repeat(rest, BLOCK)[: len(totals)]) * (1 + 1e-9)
-        ids, scores = [], []
-        first = np.zeros(len(bounds), bool)
-        first[np.argpartition(-bounds, min(top, len(bounds) - 1))[:top]] = True
+        return at[known], known
+
+    def _rare_sums(self, asked: Questions) -> np.ndarray:
+        """Per query and document, the weighted gains of the query's rare words."""
+        n_rows = self.n_blocks * BLOCK
+        sums = np.empty((len(asked), n_rows))
+        at, known = self._places(asked.terms)
+        starts, sizes = self.edges[at], self.edges[at + 1] - self.edges[at]
+        weights, cells = asked.weights[known], asked.owners[known] % SUM_QUERIES * n_rows
+        edges = np.append(0, np.cumsum(known))[asked.edges]
+        for q in range(0, len(asked), SUM_QUERIES):
+            part = sums[q : q + SUM_QUERIES]
+            own = slice(edges[q], edges[q + len(part)])
+            postings = _runs(starts[own], starts[own] + sizes[own])
+            found = np.repeat(cells[own], sizes[own]) + self.rows[postings]
+            part.ravel()[:] = np.bincount(found, self.gains[postings] * np.repeat(weights[own], sizes[own]), part.size)
+        return sums
+
+    def _block_bounds(self, asked: Questions, rare: np.ndarray) -> np.ndarray:
+        """Per query and block, a score that no document of the block exceeds, but for rounding."""
+        bounds = rare.reshape(len(asked), self.n_blocks, BLOCK).max(axis=2)
+        width = max(1, CELLS // self.n_blocks)
+        for a in range(0, len(asked.columns), width):
+            own = slice(*np.searchsorted(self.peak_columns, (a, a + width)))
+            peaks = np.zeros((min(width, len(asked.columns) - a), self.n_blocks), np.float32)
+            peaks[self.peak_columns[own] - a, self.peak_blocks[own]] = self.peaks[own]
+            bounds += asked.rounded[:, a : a + width] @ peaks
+        return bounds
+
+    def best(self, asked: Questions, top: int, floors: np.ndarray) -> Matches:
+        """The documents that may be among the ``top`` of each query, none below its floor."""
+        rare = self._rare_sums(asked)
+        bounds = self._block_bounds(asked, rare)
+        # Products of rounded numbers may be too small by this; the margin also keeps ties.
+        margin = 1 + (len(asked.columns) + 8) * 2.0**-23
+        bounds *= margin
+        # Where there is no score to beat yet, the most promising blocks set it.
+        first = np.repeat(floors[:, None] > 0, self.n_blocks, axis=1)
+        promising = np.argpartition(-bounds, min(top, self.n_blocks - 1), axis=1)[:, :top]
+        np.put_along_axis(first, promising, True, axis=1)
+        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         for part in (first, ~first):
-            rows = np.flatnonzero(part & (bounds >= floor) & (bounds > 0))
-            if not len(rows):
-                continue
-            open_blocks = np.zeros(self.n_blocks, bool)
-            open_blocks[rows // BLOCK] = True
-            own = open_blocks[blocks]
-            sums = totals[rows] + self._sums(self.starts[entries[own]], self.starts[entries[own] + 1], gain[own])[rows]
-            found = (sums >= floor) & (sums > 0)
-            ids.append(self.ids[rows[found]])
-            scores.append(sums[found])
-            reached = np.concatenate(scores)
-            if len(reached) >= top:
-                floor = max(floor, np.partition(reached, -top)[-top])
-        if not ids:
-            return np.empty(0, np.int64), np.empty(0)
-        return np.concatenate(ids), np.concatenate(scores)
-
-
-def _read_shards(file: str, average: float) -> Iterator[ShardSearch]:
+            is_open = (part & (bounds >= floors[:, None]) & (bounds > 0)).T.copy()
+            parts = [found]
+            for block in np.flatnonzero(is_open.any(axis=1)):
+                queries, row = np.flatnonzero(is_open[block]), block * BLOCK
+                edges = self.own_edges[row : row + BLOCK + 1]
+                own = slice(edges[0], edges[-1])
+                gains = np.zeros((BLOCK, len(asked.columns)), np.float32)
+                gains[np.repeat(np.arange(BLOCK), np.diff(edges)), self.own_columns[own]] = self.own_gains[own]
+                sums = (rare[queries, row : row + BLOCK] + asked.rounded[queries] @ gains.T) * margin
+                q, d = np.nonzero((sums >= floors[queries, None]) & (sums > 0))
+                parts.append((queries[q], row + d, sums[q, d]))
+            found = tuple(map(np.concatenate, zip(*parts, strict=True)))
+            leaders, ranks = _ranked(*found)
+            last = leaders[ranks == top - 1]
+            floors = floors.copy()
+            floors[found[0][last]] = np.maximum(floors[found[0][last]], found[2][last] / margin**2)
+        queries, rows, sums = (x[found[2] >= floors[found[0]]] for x in found)
+        starts, ends = self.own_edges[rows], self.own_edges[rows + 1]
+        postings, pairs = _runs(starts, ends), np.repeat(np.arange(len(rows)), ends - starts)
+        gains = self.own_gains[postings] * asked.table[queries[pairs], self.own_columns[postings]]
+        return queries, self.ids[rows], rare[queries, rows] + np.bincount(pairs, gains, len(rows))
+
+
+def _ranked(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of matches by query, falling score and id, and each one's rank in its query, from 0."""
+    order = np.lexsort((ids, -scores, queries))
+    by_query = queries[order]
+    return order, np.arange(len(order)) - np.searchsorted(by_query, by_query)
+
+
+def _read_shards(file: str, average: float, columns: np.ndarray) -> Iterator[ShardSearch]:
     """The shards of one file of the written index, one at a time."""
     files, path = file_system(file)
     with files.open_input_file(path) as stream:
         for batch in pq.ParquetFile(stream).iter_batches(batch_size=1, columns=list(ARRAYS)):
-            yield ShardSearch({name: np.frombuffer(batch[name][0].as_buffer(), kind) for name, kind in ARRAYS.items()}, average)
+            arrays = {name: np.frombuffer(batch[name][0].as_buffer(), kind) for name, kind in ARRAYS.items()}
+            yield ShardSearch(arrays, average, columns)
 
 
-def _read_queries(file: str) -> dict[int, tuple[np.ndarray, ...]]:
-    """The queries of one file of the written query table: words, weights and which words are frequent."""
+def _read_queries(file: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The ids of one file of the written query table, and where their words end, the words, weights and which are frequent."""
     files, path = file_system(file)
     with files.open_input_file(path) as stream:
         table = pq.ParquetFile(stream).read().combine_chunks()
-    ends = np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in table["term"].chunks]))[:-1]
-    parts = (np.split(table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False), ends) for name in ("term", "weight", "frequent"))
-    terms, weights, frequent = parts
-    return dict(zip(table["query_id"].to_pylist(), zip([t.astype(np.uint64) for t in terms], weights, frequent), strict=True))
+    ends = np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in table["term"].chunks]))
+    terms, weights, frequent = (
+        table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("term", "weight", "frequent")
+    )
+    return table["query_id"].to_numpy(), [ends, terms.astype(np.uint64), weights, frequent]
+
+
+def _answer(queries_file: str, index_files: list[str], average: float, top: int) -> Matches:
+    """The ``top`` matches of each query of one file in the given files of the index."""
+    ids, (ends, terms, weights, frequent) = _read_queries(queries_file)
+    columns = np.unique(terms[frequent])
+    best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    floors = np.zeros(len(ids))
+    edges = np.append(0, ends)
+    for file in index_files:
+        for shard in _read_shards(file, average, columns):
+            parts = [best]
+            size = max(1, CELLS // max(len(shard.ids), len(columns)))
+            for q in range(0, len(ids), size):
+                own = slice(edges[q], edges[min(q + size, len(ids))])
+                asked = Questions(ends[q : q + size] - edges[q], terms[own], weights[own], frequent[own], columns)
+                queries, found, scores = shard.best(asked, top, floors[q : q + size])
+                parts.append((queries + q, found, scores))
+            best = tuple(map(np.concatenate, zip(*parts, strict=True)))
+            order, ranks = _ranked(*best)
+            best = tuple(x[order[ranks < top]] for x in best)
+            last = ranks[ranks < top] == top - 1
+            floors[best[0][last]] = best[2][last]
+            del shard  # before the next one is opened
+    return ids[best[0]], best[1], best[2]
 
 
 def _dealt_files(df: DataFrame, hands: int) -> DataFrame:
@@ -205,11 +296,6 @@ def _dealt_files(df: DataFrame, hands: int) -> DataFrame:
     return files.withColumn("hand", rank % hands).groupBy("hand").agg(F.sort_array(F.collect_list("file")).alias("files"))
 
 
-def _merge(ids: np.ndarray, scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:top]
-    return ids[order], scores[order]
-
-
 def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` documents by BM25 for each query text: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
@@ -241,18 +327,8 @@ def search(queries: DataFrame, docs: DataFrame, top: int = TOP) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for queries_file, index_files in zip(batch["queries"].to_pylist(), batch["files"].to_pylist(), strict=True):
-                questions, best = _read_queries(queries_file), {}
-                for file in index_files:
-                    for shard in _read_shards(file, average):
-                        for query_id, question in questions.items():
-                            ids, scores = best.get(query_id, (np.empty(0, np.int64), np.empty(0)))
-                            floor = scores[-1] if len(scores) >= top else 0.0
-                            more_ids, more_scores = shard.best(*question, top, floor)
-                            best[query_id] = _merge(np.concatenate((ids, more_ids)), np.concatenate((scores, more_scores)), top)
-                        del shard  # before the next one is opened
-                if best:
-                    columns = [np.repeat(list(best), [len(ids) for ids, _ in best.values()]), *map(np.concatenate, zip(*best.values(), strict=True))]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "doc_id", "score"])
+                found = _answer(queries_file, index_files, average, top)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "doc_id", "score"])
 
     tasks = pairs.repartitionByRange(max(1, pairs.count()), "queries", "hand").select("queries", "files")
     matches = tasks.mapInArrow(answer, "query_id long, doc_id long, score double")

@@ -105,6 +105,35 @@ def test_search_equals_scoring_every_document(docs, rows):
         assert got[query_id] == pytest.approx(expected)
 
 
+def test_a_shard_answers_many_queries_together():
+    draw = np.random.default_rng(3)
+    # Words by number, the first ones in nearly every document; document 7 is repeated as 90.
+    counts = draw.poisson(np.repeat([2.0, 0.02], [20, 300]), (100, 320))
+    counts[90] = counts[7]
+    words, rows = np.nonzero(counts.T)
+    arrays = {"ids": np.arange(100) * 10, "lengths": counts.sum(axis=1), "terms": np.unique(words).astype(np.uint64),
+              "edges": np.append(np.unique(words, return_index=True)[1], len(words)), "rows": rows.astype(np.uint16),
+              "counts": counts.T[words, rows]}
+    average = arrays["lengths"].mean()
+    gains = counts * 2.2 / np.maximum(counts + 1.2 * (0.25 + 0.75 * arrays["lengths"][:, None] / average), 1e-9)
+    asked, terms = np.nonzero(counts[:40])
+    weights = draw.random(320)[terms]
+    columns = np.arange(20, dtype=np.uint64)
+    questions = search.Questions(np.cumsum(np.bincount(asked)), terms.astype(np.uint64), weights, terms < 20, columns)
+    table = np.zeros((40, 320))
+    table[asked, terms] = weights
+    scores = table @ gains.T
+    shard = search.ShardSearch(arrays, average, columns)
+    floors = np.where(np.arange(40) % 2, np.sort(scores)[:, -3] * (1 - 1e-9), 0)
+    queries, ids, found = shard.best(questions, 5, floors)
+    assert found == pytest.approx(scores[queries, ids // 10])
+    for q in range(40):
+        wanted = set(np.argsort(-scores[q])[: 3 if q % 2 else 5] * 10)
+        assert wanted <= set(ids[queries == q]) and (queries == q).sum() <= len(wanted) + 1
+    same = {i: found[(queries == 7) & (ids == i)] for i in (70, 900)}
+    assert len(same[70]) == 1 and same[70] == same[900]
+
+
 def test_mix_meets_targets(docs, rows):
     result = mixing.mix_sources(docs).collect()
     sizes = {r[0]: len(words_of(r[1])) for r in rows}
