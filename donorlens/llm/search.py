@@ -38,7 +38,7 @@ FILE_SHARDS = 4
 QUERY_STEP = 50
 # Queries whose rare words are added up at once, and numbers in one table of a task, at most about.
 SUM_QUERIES = 16
-CELLS = 1 << 22
+CELLS = 1 << 21
 
 # Queries, documents and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -200,8 +200,15 @@ class ShardSearch:
             bounds += asked.rounded[:, a : a + width] @ peaks
         return bounds
 
+    def _frequent_sums(self, asked: Questions, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For pairs of a query and a document, the weighted gains of the query's frequent words."""
+        starts, ends = self.own_edges[rows], self.own_edges[rows + 1]
+        postings, pairs = _runs(starts, ends), np.repeat(np.arange(len(rows)), ends - starts)
+        gains = self.own_gains[postings] * asked.table[queries[pairs], self.own_columns[postings]]
+        return np.bincount(pairs, gains, len(rows))
+
     def best(self, asked: Questions, top: int, floors: np.ndarray) -> Matches:
-        """The documents that may be among the ``top`` of each query, none below its floor."""
+        """The ``top`` documents of each query in this shard; those below its floor may be missing."""
         rare = self._rare_sums(asked)
         bounds = self._block_bounds(asked, rare)
         # Products of rounded numbers may be too small by this; the margin also keeps ties.
@@ -229,11 +236,16 @@ class ShardSearch:
             last = leaders[ranks == top - 1]
             floors = floors.copy()
             floors[found[0][last]] = np.maximum(floors[found[0][last]], found[2][last] / margin**2)
-        queries, rows, sums = (x[found[2] >= floors[found[0]]] for x in found)
-        starts, ends = self.own_edges[rows], self.own_edges[rows + 1]
-        postings, pairs = _runs(starts, ends), np.repeat(np.arange(len(rows)), ends - starts)
-        gains = self.own_gains[postings] * asked.table[queries[pairs], self.own_columns[postings]]
-        return queries, self.ids[rows], rare[queries, rows] + np.bincount(pairs, gains, len(rows))
+        reached = found[2] >= floors[found[0]]
+        queries, rows = found[0][reached], found[1][reached]
+        scores = rare[queries, rows]
+        # Copies of one text may all be matches of each other, so they are added up in parts.
+        size = max(1, CELLS // max(1, len(asked.columns)))
+        for a in range(0, len(rows), size):
+            scores[a : a + size] += self._frequent_sums(asked, queries[a : a + size], rows[a : a + size])
+        order, ranks = _ranked(queries, self.ids[rows], scores)
+        kept = order[ranks < top]
+        return queries[kept], self.ids[rows[kept]], scores[kept]
 
 
 def _ranked(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

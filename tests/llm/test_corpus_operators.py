@@ -129,7 +129,12 @@ def test_a_shard_answers_many_queries_together():
     assert found == pytest.approx(scores[queries, ids // 10])
     for q in range(40):
         wanted = set(np.argsort(-scores[q])[: 3 if q % 2 else 5] * 10)
-        assert wanted <= set(ids[queries == q]) and (queries == q).sum() <= len(wanted) + 1
+        assert wanted == set(ids[queries == q]) and (queries == q).sum() == len(wanted)
+    copies = {name: np.repeat(value[:1], 50) if name in ("ids", "lengths") else value for name, value in arrays.items()}
+    copies |= {"ids": np.arange(50)[::-1], "terms": np.arange(3, dtype=np.uint64), "edges": np.arange(4) * 50,
+               "rows": np.tile(np.arange(50, dtype=np.uint16), 3), "counts": np.ones(150, np.int64)}
+    one = search.Questions(np.array([3]), copies["terms"], np.ones(3), np.array([True, True, False]), columns)
+    assert search.ShardSearch(copies, average, columns).best(one, 5, np.zeros(1))[1].tolist() == [0, 1, 2, 3, 4]
     same = {i: found[(queries == 7) & (ids == i)] for i in (70, 900)}
     assert len(same[70]) == 1 and same[70] == same[900]
 
