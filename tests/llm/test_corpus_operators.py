@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -544,6 +545,37 @@ def test_small_sources_are_judged_by_their_own_kind(spark):
     assert quality.keep_good(docs).count() == 490
 
 
+def test_model_steps_down_the_slope_of_its_own_scores():
+    """One step of learning moves every parameter as differences of the scores tell."""
+    draw = np.random.default_rng(3)
+    params = {k: v + draw.normal(0, 0.3, v.shape).astype(np.float32) for k, v in gru.initial_params(np.arange(12, 0, -1), np.ones(3)).items()}
+    lengths = np.array([9, 1, 14, 6])
+    words = draw.integers(0, gru.first_rare(params) + 3, 30)
+    words[words == 11] = 2
+    learnt = {k: v.copy() for k, v in params.items()}
+    gru.run(learnt, words, lengths, squares := gru.first_squares(params))
+    for name, value in params.items():
+        slope = (value - learnt[name]) * np.sqrt(squares[name]) / gru.RATE
+        for at in {int(np.abs(slope).argmax()), *draw.integers(0, value.size, 5).tolist()}:
+            ends = []
+            for move in (0.01, -0.01):
+                moved = {k: v.copy() for k, v in params.items()}
+                moved[name].flat[at] += move
+                ends.append(-gru.run(moved, words, lengths).sum())
+            assert slope.flat[at] == pytest.approx((ends[0] - ends[1]) / 0.02, abs=0.02)
+
+
+def test_scores_of_a_window_are_never_held_whole():
+    """Scores over all classes pass in pieces that fit a processor's cache."""
+    params = gru.initial_params(np.ones(90_000), np.ones(300))
+    words = np.random.default_rng(0).integers(0, 90_000, 1024 * gru.WINDOW)
+    tracemalloc.start()
+    gru.run(params, words, np.full(1024, gru.WINDOW))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(words) * params["class_weights"].shape[-1] * 4
+
+
 def test_model_learns_order_of_rarer_words():
     """Classes of words without parameters of their own follow each other in a cycle."""
     params = gru.initial_params(np.full(5, 1000), np.full(4, 1000))
