@@ -596,3 +596,24 @@ def test_model_grows_with_the_vocabulary_and_learns_in_rounds(spark, monkeypatch
     several = unseen()
     monkeypatch.setattr(lm_scores, "ROUNDS", 1)
     assert several > unseen()
+
+
+def test_scoring_keeps_its_tables_small(spark):
+    """Blocks take less than three bytes a word, and models sent in training follow the cores, not the partitions."""
+    draw = np.random.default_rng(5)
+    text = lambda: " ".join(f"w{n}" for n in draw.zipf(1.3, 400) % 100_000)
+    docs = spark.createDataFrame([(i, text(), "en", "s", None, 1, "n", 2) for i in range(1500)], SCHEMA)
+    blocks = lm_scores.word_blocks(docs.coalesce(1)).localCheckpoint()
+    size = " + ".join(f"length({name})" for name in set(blocks.columns) - {"block", "terms", "counts"})
+    assert blocks.selectExpr(f"sum({size})").first()[0] < 3 * 401 * 1500
+
+    params = gru.initial_params(np.ones(5), 1)
+    lookup = (np.zeros(1, np.int64), np.zeros(1, np.int64), gru.first_rare(params), 1)
+    many = lm_scores.word_blocks(docs.limit(80).repartition(40)).localCheckpoint()
+    sc = spark.sparkContext
+    sc.setJobGroup("training", "one round")
+    lm_scores.train(many, lookup, params)
+    tracker = sc.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("training") for s in tracker.getJobInfo(job).stageIds}
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= lm_scores.TASKS_PER_CORE * sc.defaultParallelism
